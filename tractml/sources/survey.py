@@ -150,17 +150,25 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the good lines of :func:`parsed_lines` output."""
+    return parsed.filter(F.col("reason") == "ok").select("file_name", "line_no", *SURVEY_COLUMNS)
+
+
+def bad_rows(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows (reason and raw line) of :func:`parsed_lines` output."""
+    return parsed.filter(F.col("reason") != "ok").select("file_name", "line_no", "reason", "line")
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """Typed rows of every good data line: ``file_name, line_no``, then the survey
     columns."""
-    ok = parsed_lines(lines).filter(F.col("reason") == "ok")
-    return ok.select("file_name", "line_no", *SURVEY_COLUMNS)
+    return good_rows(parsed_lines(lines))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Non-empty data lines that were not ingested, with the reason and raw text."""
-    bad = parsed_lines(lines).filter(F.col("reason") != "ok")
-    return bad.select("file_name", "line_no", "reason", "line")
+    return bad_rows(parsed_lines(lines))
 
 
 def header_report(lines: DataFrame) -> DataFrame:
