@@ -59,7 +59,8 @@ class RegressionWorkflow:
 
     def __init__(self, spark: SparkSession, ws: Workspace, name: str, label: str, key: str,
                  feature_cols: Sequence[str], engineer: Transformer | None = None,
-                 relative_error: float = 0.01, cv_parallelism: int | None = None):
+                 relative_error: float = 0.01, cv_parallelism: int | None = None,
+                 grid: dict[str, list] | None = None):
         self.spark = spark
         self.ws = ws
         self.name = name
@@ -68,8 +69,9 @@ class RegressionWorkflow:
         self.feature_cols = list(feature_cols)
         self.engineer = engineer
         self.relative_error = relative_error
+        self.grid = dict(grid or FOREST_GRID)
         # Grid points of a fold are fitted concurrently; small fits leave cores idle.
-        grid_size = math.prod(len(v) for v in FOREST_GRID.values())
+        grid_size = math.prod(len(v) for v in self.grid.values())
         self.cv_parallelism = cv_parallelism or min(
             grid_size, max(2, spark.sparkContext.defaultParallelism))
 
@@ -180,7 +182,7 @@ class RegressionWorkflow:
     # ---- tuning ---------------------------------------------------------------------
     def forest_grid(self, rf) -> list:
         builder = ParamGridBuilder()
-        for name, values in FOREST_GRID.items():
+        for name, values in self.grid.items():
             builder = builder.addGrid(rf.getParam(name), values)
         return builder.build()
 
