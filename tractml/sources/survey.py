@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tractml.functions.joins import size_checked_broadcast
+from tractml.functions.joins import size_checked_broadcast, spread
 from tractml.operators.profile import missing_counts
 from tractml.schemas import INTEGER_FEATURES, LABEL, RAW_FEATURES
 from tractml.sources.tables import read_table
@@ -71,30 +71,52 @@ def _unquote(t: Column) -> Column:
     return F.trim(F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(t))
 
 
-def parse_cell(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """``(value, bad)`` of a cleaned cell (trimmed, unquoted) for a column of ``dtype``.
+# Kinds of a cleaned cell.
+MISSING, NOT_A_NUMBER_TOKEN, NUMBER, BAD = 0, 1, 2, 3
 
-    Empty, NA and null (any case) give null; NaN gives NaN in a double column and null
-    in an integer one; numbers use a decimal point, and integer columns take whole
-    numbers only (1.0 is 1). ``bad`` is true for anything else, and false for a column
-    the file does not carry (a null cell).
-    """
+
+def cell_kind(c: Column) -> Column:
+    """Kind of a cleaned cell (trimmed, unquoted): MISSING for a column the file lacks
+    or an empty, NA or null cell (any case); NOT_A_NUMBER_TOKEN for NaN (any case);
+    NUMBER for a number with a decimal point and optional exponent; else BAD."""
     low = F.lower(c)
-    is_null = c.isNull() | low.isin(*NULL_TOKENS)
-    is_nan = low == "nan"
-    numeric = c.rlike(NUMBER_PATTERN)
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        as_dec = c.try_cast("decimal(38,10)")
-        target = "int" if isinstance(dtype, T.IntegerType) else "bigint"
-        ok = numeric & (as_dec == F.floor(as_dec)) & F.floor(as_dec).try_cast(target).isNotNull()
-        value = F.when(ok & ~is_null & ~is_nan, F.floor(as_dec).try_cast(target))
-        bad = ~is_null & ~is_nan & ~ok
-    else:
-        value = (F.when(is_null, F.lit(None).cast("double"))
-                 .when(is_nan, F.lit(float("nan")))
-                 .when(numeric, c.try_cast("double")))
-        bad = ~is_null & ~is_nan & ~numeric
-    return value.cast(dtype), bad
+    return (F.when(c.isNull() | low.isin(*NULL_TOKENS), MISSING)
+            .when(low == "nan", NOT_A_NUMBER_TOKEN)
+            .when(c.rlike(NUMBER_PATTERN), NUMBER)
+            .otherwise(BAD))
+
+
+def parse_stages(cols: dict[str, T.DataType]) -> list[dict[str, Column]]:
+    """Projections that turn ``_cell_<c>`` columns into typed ``<c>`` values and a
+    ``_bad`` flag. Each cell is classified once, then cast; doing it in stages keeps
+    every generated projection small and evaluates each test once per cell.
+
+    A double column takes numbers and NaN; an integer column takes whole numbers only
+    (1.0 is 1) within its range, and NaN becomes null.
+    """
+    kinds = {f"_kind_{c}": cell_kind(F.col(f"_cell_{c}")) for c in cols}
+    decimals = {
+        f"_dec_{c}": F.when(F.col(f"_kind_{c}") == NUMBER,
+                            F.col(f"_cell_{c}").try_cast("decimal(38,10)"))
+        for c, t in cols.items() if isinstance(t, (T.IntegerType, T.LongType))
+    }
+    values, bads = {}, []
+    for c, t in cols.items():
+        k = F.col(f"_kind_{c}")
+        if isinstance(t, (T.IntegerType, T.LongType)):
+            d = F.col(f"_dec_{c}")
+            target = "int" if isinstance(t, T.IntegerType) else "bigint"
+            whole = F.when(d == F.floor(d), F.floor(d).try_cast(target))
+            values[c] = whole.cast(t)
+            bads.append((k == BAD) | ((k == NUMBER) & whole.isNull()))
+        else:
+            values[c] = (F.when(k == NUMBER, F.col(f"_cell_{c}").try_cast("double"))
+                         .when(k == NOT_A_NUMBER_TOKEN, F.lit(float("nan"))))
+            bads.append(k == BAD)
+    any_bad = bads[0]
+    for bad in bads[1:]:
+        any_bad = any_bad | bad
+    return [kinds, decimals, {**values, "_bad": any_bad}]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -120,11 +142,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         *[F.array_position(F.transform("names", lambda x: F.lower(x)), c.lower())
           .cast("int").alias(f"_pos_{c}") for c in SURVEY_COLUMNS],
     )
-    data = lines.filter(F.col("line_no") > 1).withColumn("_clean", clean_line(F.col("line")))
-    data = data.filter(F.col("_clean") != "")
+    data = spread(lines.filter(F.col("line_no") > 1))
+    data = data.withColumn("_clean", clean_line(F.col("line"))).filter(F.col("_clean") != "")
     joined = data.join(size_checked_broadcast(headers, MAX_BROADCAST_FILES), "file_name")
-    # Three small projections instead of one large one: clean every field once, pick
-    # each survey column's cell by header position, then parse the cells.
+    # Small projections instead of one large one: clean every field once, pick each
+    # survey column's cell by header position, then classify and cast the cells.
     joined = joined.withColumn(
         "_cells", F.transform(split_fields(F.col("_clean")), lambda f: _unquote(F.trim(f))))
     field_count_bad = unclosed_quote(F.col("_clean")) | (F.size("_cells") != F.col("n_header"))
@@ -134,20 +156,16 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
                  F.try_element_at("_cells", F.greatest(F.col(f"_pos_{c}"), F.lit(1))))
           .alias(f"_cell_{c}") for c in SURVEY_COLUMNS],
     )
-    values, bads = {}, []
-    for c in SURVEY_COLUMNS:
-        v, bad = parse_cell(F.col(f"_cell_{c}"), _TYPES.get(c, T.DoubleType()))
-        values[c] = v
-        bads.append(bad)
-    any_bad = bads[0]
-    for b in bads[1:]:
-        any_bad = any_bad | b
+    kinds, decimals, values = parse_stages({c: _TYPES.get(c, T.DoubleType())
+                                            for c in SURVEY_COLUMNS})
+    keep = ["file_name", "line_no", "line", "_field_count_bad"]
+    cells = [f"_cell_{c}" for c in SURVEY_COLUMNS]
+    staged = picked.select(*keep, *cells, *[v.alias(k) for k, v in kinds.items()])
+    staged = staged.select(*keep, *cells, *kinds, *[v.alias(k) for k, v in decimals.items()])
+    staged = staged.select(*keep, *[v.alias(k) for k, v in values.items()])
     reason = (F.when(F.col("_field_count_bad"), "field_count")
-              .when(any_bad, "bad_value").otherwise("ok"))
-    return picked.select(
-        "file_name", "line_no", "line", reason.alias("reason"),
-        *[values[c].alias(c) for c in SURVEY_COLUMNS],
-    )
+              .when(F.col("_bad"), "bad_value").otherwise("ok"))
+    return staged.select("file_name", "line_no", "line", reason.alias("reason"), *SURVEY_COLUMNS)
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -202,8 +220,8 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     heads = file_headers(lines).select(
         "file_name", F.posexplode("names").alias("position", "column_name"))
     n_header = file_headers(lines).select("file_name", F.size("names").alias("n_header"))
-    data = lines.filter(F.col("line_no") > 1).withColumn("_clean", clean_line(F.col("line")))
-    data = data.filter(F.col("_clean") != "").join(
+    data = spread(lines.filter(F.col("line_no") > 1))
+    data = data.withColumn("_clean", clean_line(F.col("line"))).filter(F.col("_clean") != "").join(
         size_checked_broadcast(n_header, MAX_BROADCAST_FILES), "file_name")
     data = data.withColumn("_fields", split_fields(F.col("_clean")))
     good = data.filter(~unclosed_quote(F.col("_clean")) & (F.size("_fields") == F.col("n_header")))
