@@ -239,13 +239,18 @@ def metric_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear-model error on held-out rows per town, to find places it predicts badly.
 
-    Metrics are aggregated per town first (partial aggregation absorbs the town with a
-    tenth of the rows), then joined to the town dimension, which is one row per town.
+    Held-out model rows keep their town, so they are scored through the saved
+    preprocessing and linear model directly (the same values as the prepared rows) and
+    never joined back to the readings. Metrics are aggregated per town with partial
+    aggregation (the town with a tenth of the rows is one partial row per task), then
+    the small result is joined to the town dimension.
     """
     job = HousingJob(spark, tables_dir)
-    held = job.linear_scores().filter(F.col("split").isin("val", "test"))
-    towns_of = job.curated().select(KEY, "town_id")
-    per_town = metrics_by_group(held.join(towns_of, KEY), ["town_id"], LABEL, PREDICTION)
+    held = job.model_rows().filter(F.col("split").isin("val", "test"))
+    prepared = job.preprocessing().transform(held)
+    vec = assembler(ENGINEERED_FEATURES).transform(prepared)
+    scored = job.linear_model().transform(vec).select("town_id", LABEL, PREDICTION)
+    per_town = metrics_by_group(scored, ["town_id"], LABEL, PREDICTION)
     names = job.towns().select("town_id", "town_name")
     return per_town.join(names, "town_id", "left").select(
         "town_id", "town_name", "n", "rmse", "mae", "r2")

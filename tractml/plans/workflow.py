@@ -54,6 +54,15 @@ SEED = 42
 TRAIN_ROWS_PER_PARTITION = 250_000
 
 
+def save_unit(unit: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save a fitted unit; an existing one is kept unless ``overwrite`` is asked for
+    (Spark's writer raises when the folder exists)."""
+    writer = unit.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
+
+
 class RegressionWorkflow:
     """Shared, fitted state of one regression problem. Subclasses supply model rows."""
 
@@ -218,7 +227,7 @@ class RegressionWorkflow:
             assembler(self.feature_cols, handle_invalid="keep"),
             best,
         ])
-        unit.write().overwrite().save(self._path("final_unit"))
+        save_unit(unit, self._path("final_unit"), overwrite=True)
 
     def cv_results(self) -> DataFrame:
         self.tune()

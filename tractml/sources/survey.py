@@ -244,6 +244,11 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         "file_name", F.col("position").cast("int"), "column_name", kind.alias("inferred_type"))
 
 
+def preview(rows: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` ingested rows by file and line: a repeatable preview."""
+    return rows.orderBy("file_name", "line_no").limit(n)
+
+
 def ingest_profile(rows: DataFrame) -> DataFrame:
     """Missing values per survey column of ingested rows, 15 rows."""
     return missing_counts(rows.select(*SURVEY_COLUMNS))
