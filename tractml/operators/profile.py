@@ -38,6 +38,28 @@ def _is_finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
+def _edges(start: float, stop: float, n_bins: int) -> list[float]:
+    """NumPy-style linspace edges: ``i * step + start``, the last edge exactly ``stop``."""
+    step = (stop - start) / n_bins
+    return [i * step + start for i in range(n_bins)] + [stop]
+
+
+def _bin_of(value, start: float, stop: float, n_bins: int, edges: list[float]):
+    """Bin index of a finite value: from its scaled offset, corrected by one bin against
+    the edges (bins closed on the left, the last also on the right)."""
+    step = (stop - start) / n_bins
+
+    def edge(i):
+        # The same arithmetic as _edges, evaluated per row.
+        return F.when(i >= n_bins, F.lit(edges[-1])).otherwise(
+            i.cast("double") * F.lit(step) + F.lit(start))
+
+    scaled = F.floor((value - F.lit(start)) * F.lit(n_bins / (stop - start))).cast("int")
+    b0 = F.least(F.greatest(scaled, F.lit(0)), F.lit(n_bins - 1))
+    b1 = F.when(value < edge(b0), b0 - 1).otherwise(b0)
+    return F.when((value >= edge(b1 + 1)) & (b1 != n_bins - 1), b1 + 1).otherwise(b1)
+
+
 def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width histograms of several columns: ``column_name, bin, lo, hi, n``.
 
@@ -46,69 +68,38 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     the last also on the right; empty bins are kept; a constant column ``x`` spans
     ``[x - 0.5, x + 0.5]``; a column without finite values yields no rows.
 
-    Edges follow NumPy's ``histogram``: ``lo_i = i * step + start``, the last edge is the
-    max itself, and a value's bin comes from its scaled offset, corrected by one bin
-    against the edges. Two passes: one aggregate for the ranges, one for the counts,
-    which are partial-aggregated before the shuffle. The range table has one row per
-    column, so broadcasting it is bounded by the column count, not the data.
+    Edges follow NumPy's ``histogram``. Two scans: one aggregate finds every column's
+    range (one row, so the ranges become literals), one counts values per bin with
+    partial aggregation before the shuffle. The table of empty bins is built from the
+    ranges; its size is the total bin count, independent of the data.
     """
+    spark = df.sparkSession
     names = list(bins)
-    long = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column_name"),
-                         F.col(c).cast("double").alias("value"))
-                for c in names
-            ])
-        ).alias("_kv")
-    ).select("_kv.column_name", "_kv.value").filter(_is_finite(F.col("value")))
-
-    spec = df.sparkSession.createDataFrame(
-        [(c, int(b)) for c, b in bins.items()], "column_name string, n_bins int"
-    )
-    ranges = (
-        long.groupBy("column_name")
-        .agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-        .join(spec, "column_name")
-        .select(
-            "column_name",
-            "n_bins",
-            F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5)
-            .otherwise(F.col("vmin")).alias("start"),
-            F.when(F.col("vmin") == F.col("vmax"), F.col("vmax") + 0.5)
-            .otherwise(F.col("vmax")).alias("stop"),
-        )
-        .withColumn("step", (F.col("stop") - F.col("start")) / F.col("n_bins"))
-    )
-
-    def edge(i):
-        return F.when(i >= F.col("n_bins"), F.col("stop")).otherwise(
-            i.cast("double") * F.col("step") + F.col("start"))
-
-    scaled = F.floor(
-        (F.col("value") - F.col("start")) * (F.col("n_bins") / (F.col("stop") - F.col("start")))
-    ).cast("int")
-    b0 = F.least(F.greatest(scaled, F.lit(0)), F.col("n_bins") - 1)
-    binned = long.join(F.broadcast(ranges), "column_name").withColumn("_b0", b0)
-    b1 = F.when(F.col("value") < edge(F.col("_b0")), F.col("_b0") - 1).otherwise(F.col("_b0"))
-    binned = binned.withColumn("_b1", b1)
-    b2 = F.when(
-        (F.col("value") >= edge(F.col("_b1") + 1)) & (F.col("_b1") != F.col("n_bins") - 1),
-        F.col("_b1") + 1,
-    ).otherwise(F.col("_b1"))
-    counts = binned.groupBy("column_name", b2.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-
-    skeleton = ranges.select(
-        "column_name", "n_bins", "start", "stop", "step",
-        F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)).alias("bin"),
-    ).select(
-        "column_name",
-        "bin",
-        edge(F.col("bin")).alias("lo"),
-        edge(F.col("bin") + 1).alias("hi"),
-    )
-    return (
-        skeleton.join(counts, ["column_name", "bin"], "left")
-        .select("column_name", F.col("bin").cast("int"), "lo", "hi",
-                F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-    )
+    values = {c: F.col(c).cast("double") for c in names}
+    finite = {c: F.when(_is_finite(v), v) for c, v in values.items()}
+    row = df.agg(*[F.min(finite[c]).alias(f"lo{i}") for i, c in enumerate(names)],
+                 *[F.max(finite[c]).alias(f"hi{i}") for i, c in enumerate(names)]).collect()[0]
+    ranges = {}
+    for i, c in enumerate(names):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if lo is None:
+            continue
+        start, stop = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+        ranges[c] = (start, stop, int(bins[c]), _edges(start, stop, int(bins[c])))
+
+    skeleton = spark.createDataFrame(
+        [(c, b, e[b], e[b + 1]) for c, (_, _, n, e) in ranges.items() for b in range(n)],
+        "column_name string, bin int, lo double, hi double")
+    if not ranges:
+        return skeleton.withColumn("n", F.lit(0).cast("long"))
+    binned = df.select(*[
+        F.when(_is_finite(values[c]), _bin_of(values[c], start, stop, n, e)).alias(f"_b{i}")
+        for i, (c, (start, stop, n, e)) in enumerate(ranges.items())
+    ])
+    long = binned.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("bin"))
+        for i, c in enumerate(ranges)
+    ])).alias("_kv")).select("_kv.column_name", "_kv.bin").filter(F.col("bin").isNotNull())
+    counts = long.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    return skeleton.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
