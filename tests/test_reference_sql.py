@@ -9,6 +9,7 @@ import pytest
 
 from tractml.plans import housing
 from tractml.plans.sql import reference_sql
+from tractml.sources import survey
 
 TABLES = ["tract_readings", "towns", "parcels", "score_requests", "survey_lines"]
 
@@ -21,10 +22,13 @@ CASES = [
     ("split_counts", housing.split_row_counts),
     ("exact_quartiles", housing.exact_quartiles),
     ("exploratory_histograms", housing.exploratory_histograms),
+    ("survey_headers", survey.validate_survey_headers),
 ]
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -10,8 +10,13 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_SOURCES = _HERE.parent / "sources"
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` beside this module."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql``, kept beside the job it states (plans or sources)."""
+    for folder in (_HERE, _SOURCES):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)

@@ -27,6 +27,23 @@ RECOMMENDED_CONF = {
 WORKSPACE_VERSION = "1"
 
 
+def _code_version() -> str:
+    """Hash of the package's code and SQL: artefacts written by other code are not
+    reused, since a changed rule would silently disagree with them."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings of RECOMMENDED_CONF to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -62,6 +79,7 @@ def _fingerprint(tables_dir: str, extra: str = "") -> str:
             st = os.stat(os.path.join(tables_dir, name))
             parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
     parts.append(WORKSPACE_VERSION)
+    parts.append(CODE_VERSION)
     parts.append(extra)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

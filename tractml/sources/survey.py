@@ -249,6 +249,26 @@ def preview(rows: DataFrame, n: int = 5) -> DataFrame:
     return rows.orderBy("file_name", "line_no").limit(n)
 
 
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per delivered file: data lines, empty lines, ingested lines and quarantined lines
+    by reason, to rank feeds by quality. Two per-file aggregates (partial-aggregated, so
+    a huge file is one partial row per task) joined on file name."""
+    data = lines.filter(F.col("line_no") > 1)
+    sizes = data.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("n_data_lines"),
+        F.count_if(clean_line(F.col("line")) == "").alias("n_empty"))
+    reasons = parsed_lines(lines).groupBy("file_name").agg(
+        F.count_if(F.col("reason") == "ok").alias("n_ingested"),
+        F.count_if(F.col("reason") == "field_count").alias("n_field_count"),
+        F.count_if(F.col("reason") == "bad_value").alias("n_bad_value"))
+    heads = file_headers(lines).select("file_name")
+    return heads.join(sizes, "file_name", "left").join(reasons, "file_name", "left").select(
+        "file_name", "received_at",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("n_data_lines", "n_empty", "n_ingested", "n_field_count", "n_bad_value")])
+
+
 def ingest_profile(rows: DataFrame) -> DataFrame:
     """Missing values per survey column of ingested rows, 15 rows."""
     return missing_counts(rows.select(*SURVEY_COLUMNS))
@@ -280,6 +300,11 @@ def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inferred_types(_lines(spark, tables_dir))
 
 
+def survey_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts per delivered survey file: ingested, quarantined by reason, empty."""
+    return file_quality(_lines(spark, tables_dir))
+
+
 def load_and_profile_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value profile of the ingested survey rows (quarantined lines excluded)."""
     return ingest_profile(ingest(_lines(spark, tables_dir)))
