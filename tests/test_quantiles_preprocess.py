@@ -24,15 +24,16 @@ def test_exact_quartiles_are_data_values(spark):
     assert (row.q1, row.q3) == (2.0, 6.0)
 
 
-@pytest.mark.parametrize("block_rows", [2_000_000, 37])
-def test_exact_quantiles_match_sorting(spark, block_rows):
+@pytest.mark.parametrize("block_rows,max_band_rows", [(2_000_000, 2_000_000), (37, 2_000_000),
+                                                     (2_000_000, 0), (37, 0)])
+def test_exact_quantiles_match_sorting(spark, block_rows, max_band_rows):
     rng = np.random.default_rng(3)
     a = np.round(rng.normal(0, 5, 1500), 1)          # many repeated values
     b = rng.exponential(2, 1500)
     df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
     got = {(r.feature, r.p): r.value for r in
            exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0],
-                           block_rows=block_rows).collect()}
+                           block_rows=block_rows, max_band_rows=max_band_rows).collect()}
     for name, col in [("a", a), ("b", b)]:
         s = np.sort(col)
         for p in [0.0, 0.25, 0.5, 0.75, 1.0]:

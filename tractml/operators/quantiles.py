@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractml.operators.prefix import DEFAULT_BLOCK_ROWS, running_totals
@@ -28,21 +28,9 @@ def approx_quantiles(
     return {c: (list(q) if q else None) for c, q in zip(cols, found)}
 
 
-def exact_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Exact quantiles as data values: ``feature, p, n, value``.
-
-    Over the ``n`` non-null, non-NaN values of a column sorted ascending, the quantile
-    ``p`` is the value at 1-based rank ``ceil(p * n)`` (rank 1 when ``p`` is 0). Values
-    are first counted per distinct value (partial aggregation absorbs heavy repeats),
-    cumulative counts come from :func:`running_totals`, and the answer is the one value
-    whose cumulative range covers the target rank. No group is sorted in one task.
-    """
-    long = df.select(
+def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``feature, value`` rows of the non-null, non-NaN values of each column."""
+    return df.select(
         F.explode(
             F.array(*[
                 F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
@@ -51,25 +39,26 @@ def exact_quantiles(
         ).alias("_kv")
     ).select("_kv.feature", "_kv.value").filter(
         F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _rank_expr(p: Column, n: Column) -> Column:
+    """1-based rank ``ceil(p * n)``, at least 1, guarded against ``p * n`` landing a
+    hair above an integer (0.75 * 8 = 6.000000000000001 must stay rank 6)."""
+    prod = p * n
+    near = F.abs(prod - F.round(prod)) < 1e-9
+    return F.greatest(F.lit(1), F.when(near, F.round(prod)).otherwise(F.ceil(prod))).cast("long")
+
+
+def _exact_by_running_totals(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                             block_rows: int) -> DataFrame:
+    """Exact quantiles from counts per distinct value and blocked running totals."""
+    counts = _long_values(df, cols).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(counts, "feature", "value", ["cnt"], block_rows=block_rows)
     totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-
-    spark = df.sparkSession
-    targets = spark.createDataFrame(
+    targets = df.sparkSession.createDataFrame(
         [(c, float(p)) for c in cols for p in probs], "feature string, p double"
-    ).join(totals, "feature", "left")
-    targets = targets.withColumn(
-        "rank", F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("n") - 1e-12)).cast("long")
-    )
-    # Guard the ceiling against p * n landing a hair above an integer, such as
-    # 0.75 * 8 = 6.000000000000001, which would skip to the next rank.
-    targets = targets.withColumn(
-        "rank",
-        F.when(F.abs(F.col("p") * F.col("n") - F.round(F.col("p") * F.col("n"))) < 1e-9,
-               F.greatest(F.lit(1), F.round(F.col("p") * F.col("n")).cast("long")))
-        .otherwise(F.col("rank")),
-    )
+    ).join(totals, "feature", "left").withColumn("rank", _rank_expr(F.col("p"), F.col("n")))
     hits = cum.join(targets.select("feature", "p", "n", "rank"), "feature").filter(
         (F.col("cum_cnt") >= F.col("rank")) & (F.col("cum_cnt") - F.col("cnt") < F.col("rank"))
     ).select("feature", "p", "value")
@@ -77,6 +66,88 @@ def exact_quantiles(
         "feature", "p", F.col("n").cast("long").alias("n"), "value")
 
 
+def exact_quantiles(
+    df: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float],
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    band_error: float = 0.001,
+    max_band_rows: int = 2_000_000,
+) -> DataFrame:
+    """Exact quantiles as data values: ``feature, p, n, value``.
+
+    Over the ``n`` non-null, non-NaN values of a column sorted ascending, the quantile
+    ``p`` is the value at 1-based rank ``ceil(p * n)`` (rank 1 when ``p`` is 0).
+
+    A one-pass sketch (rank error ``band_error``) brackets every target rank between
+    two values; one aggregate then counts, exactly, the values below each bracket and
+    inside it. Where the target rank provably falls inside its bracket and the brackets
+    together hold at most ``max_band_rows`` values, only those values are ranked, so
+    the data is scanned twice and shuffled hardly at all. Otherwise, the rows are
+    counted per distinct value and ranked with blocked running totals. Both ways are
+    exact; no column is sorted in one task.
+    """
+    spark = df.sparkSession
+    cols = list(cols)
+    probs = [float(p) for p in probs]
+    edge_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs
+                         for d in (-2 * band_error, 2 * band_error)})
+    sketch = approx_quantiles(df, cols, edge_probs, band_error)
+    brackets = []
+    for c in cols:
+        q = sketch.get(c)
+        if not q:
+            continue
+        at = dict(zip(edge_probs, q))
+        for p in probs:
+            lo = at[min(1.0, max(0.0, p - 2 * band_error))]
+            hi = at[min(1.0, max(0.0, p + 2 * band_error))]
+            brackets.append((c, p, float(lo), float(hi)))
+    if not brackets:
+        return _exact_by_running_totals(df, cols, probs, block_rows)
+
+    data = df.select([F.col(c).cast("double").alias(c) for c in cols])
+    aggs = [F.count(F.when(~F.isnan(c), F.col(c))).alias(f"n_{i}") for i, c in enumerate(cols)]
+    for k, (c, p, lo, hi) in enumerate(brackets):
+        v = F.col(c)
+        aggs += [F.count_if(v < F.lit(lo)).alias(f"below_{k}"),
+                 F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"band_{k}")]
+    counted = data.agg(*aggs).collect()[0]
+    n_of = {c: int(counted[f"n_{i}"]) for i, c in enumerate(cols)}
+
+    usable, band_total = [], 0
+    for k, (c, p, lo, hi) in enumerate(brackets):
+        n = n_of[c]
+        rank = _ceil_rank(p, n)
+        below, band = int(counted[f"below_{k}"]), int(counted[f"band_{k}"])
+        if below < rank <= below + band:
+            usable.append((c, p, lo, hi, rank - below, n))
+            band_total += band
+    if len(usable) < len(brackets) or band_total > max_band_rows:
+        return _exact_by_running_totals(df, cols, probs, block_rows)
+
+    # The bracket table has one row per (column, probability), so broadcasting it is
+    # bounded by the request, not by the data.
+    table = spark.createDataFrame(
+        usable, "feature string, p double, lo double, hi double, band_rank long, n long")
+    in_band = _long_values(df, cols).join(F.broadcast(table), "feature").filter(
+        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    counts = in_band.groupBy(
+        F.concat_ws("|", "feature", F.col("p").cast("string")).alias("target"), "value"
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    cum = running_totals(counts, "target", "value", ["cnt"], block_rows=block_rows)
+    keyed = table.withColumn("target", F.concat_ws("|", "feature", F.col("p").cast("string")))
+    hits = cum.join(keyed.select("target", "band_rank"), "target").filter(
+        (F.col("cum_cnt") >= F.col("band_rank"))
+        & (F.col("cum_cnt") - F.col("cnt") < F.col("band_rank"))
+    ).select("target", "value")
+    found = keyed.join(hits, "target", "left").select("feature", "p", "value")
+    all_targets = spark.createDataFrame(
+        [(c, p, n_of[c]) for c in cols for p in probs], "feature string, p double, n long")
+    return all_targets.join(found, ["feature", "p"], "left").select(
+        "feature", "p", "n", F.when(F.col("n") > 0, F.col("value")).alias("value"))
+
+
 def quartile_table(
     df: DataFrame,
     cols: Sequence[str],
