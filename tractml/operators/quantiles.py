@@ -176,7 +176,7 @@ def quartile_table(
 
 
 def _ceil_rank(p: float, n: int) -> int:
-    """Reference rule for tests: rank ``ceil(p * n)``, at least 1."""
+    """1-based rank ``ceil(p * n)``, at least 1, robust to rounding in ``p * n``."""
     prod = p * n
     r = round(prod) if abs(prod - round(prod)) < 1e-9 else math.ceil(prod)
     return max(1, int(r))

@@ -120,6 +120,7 @@ class RegressionWorkflow:
             train = self.model_rows().filter(F.col("split") == "train")
             self.preprocessing_pipeline().fit(train).write().overwrite().save(
                 self._path("preprocess"))
+            self.ws.commit(self.name, "preprocess")
         return PipelineModel.load(self._path("preprocess"))
 
     def fences(self) -> IQRFencesModel:
@@ -157,6 +158,7 @@ class RegressionWorkflow:
         if not self._exists("linear"):
             model = linear_regression(self.label).fit(self.vectors(("train",)))
             model.write().overwrite().save(self._path("linear"))
+            self.ws.commit(self.name, "linear")
         return LinearRegressionModel.load(self._path("linear"))
 
     def linear_scores(self) -> DataFrame:
@@ -228,6 +230,7 @@ class RegressionWorkflow:
             best,
         ])
         save_unit(unit, self._path("final_unit"), overwrite=True)
+        self.ws.commit(self.name, "final_unit")
 
     def cv_results(self) -> DataFrame:
         self.tune()

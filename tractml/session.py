@@ -104,9 +104,10 @@ class Workspace:
         return f"{self.tables_dir}/{name}.parquet"
 
     def exists(self, *parts: str) -> bool:
-        """True when a committed Spark output (parquet table or saved model) is there."""
+        """True when a committed output is there: a table whose write job finished
+        (Spark's ``_SUCCESS``) or a model marked by :meth:`commit` after its save."""
         path = self.path(*parts)
-        markers = [f"{path}/_SUCCESS", f"{path}/metadata/_SUCCESS"]
+        markers = [f"{path}/_SUCCESS", f"{path}/_committed/_SUCCESS"]
         if "://" not in path or path.startswith("file:"):
             return any(os.path.exists(m.removeprefix("file:")) for m in markers)
         for marker in markers:
@@ -116,3 +117,9 @@ class Workspace:
             except Exception:
                 continue
         return False
+
+    def commit(self, *parts: str) -> None:
+        """Mark a saved model complete. A model save writes metadata before its stages,
+        so only this marker, written after the save returns, makes it reusable."""
+        self.spark.createDataFrame([("ok",)], "status string").coalesce(1).write.mode(
+            "overwrite").text(self.path(*parts, "_committed"))
