@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ from tractml.operators.models import (
 from tractml.operators.outliers import IQRFences, IQRFencesModel
 from tractml.operators.scaling import ZScoreScaler, ZScoreScalerModel
 from tractml.operators.split import fold_column
+from tractml.operators.tuning import grid_search_cv
 from tractml.schemas import SPLITS
 from tractml.session import Workspace
 
@@ -79,10 +80,10 @@ class RegressionWorkflow:
         self.engineer = engineer
         self.relative_error = relative_error
         self.grid = dict(grid or FOREST_GRID)
-        # Grid points of a fold are fitted concurrently; small fits leave cores idle.
-        grid_size = math.prod(len(v) for v in self.grid.values())
+        # Cross-validation fits run concurrently; small fits leave cores idle.
+        n_fits = N_FOLDS * math.prod(len(v) for v in self.grid.values())
         self.cv_parallelism = cv_parallelism or min(
-            grid_size, max(2, spark.sparkContext.defaultParallelism))
+            n_fits, max(2, spark.sparkContext.defaultParallelism))
 
     # ---- inputs ---------------------------------------------------------------------
     def model_rows(self) -> DataFrame:
@@ -202,7 +203,7 @@ class RegressionWorkflow:
         all train rows, and save the cross-validation table and the fitted unit.
 
         Each fold's fit and held-out rows are cached once and shared by every grid
-        point; grid points of a fold are fitted concurrently.
+        point; the fits of all folds run concurrently, largest first.
         """
         if self._exists("final_unit") and self._exists("cv_results"):
             return
@@ -211,19 +212,21 @@ class RegressionWorkflow:
         grid = self.forest_grid(rf)
         evaluator = RegressionEvaluator(labelCol=self.label, predictionCol=PREDICTION,
                                         metricName="rmse")
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                            numFolds=N_FOLDS, foldCol="fold", parallelism=self.cv_parallelism,
-                            seed=SEED)
-        cv_model = cv.fit(train)
+
+        def cost(params) -> float:
+            named = {p.name: v for p, v in params.items()}
+            return named.get("numTrees", 20) * 2 ** named.get("maxDepth", 5)
+
+        means, _, best = grid_search_cv(rf, grid, train, "fold", N_FOLDS, evaluator,
+                                        self.cv_parallelism, cost=cost)
         rows = []
-        for params, mean_rmse in zip(grid, cv_model.avgMetrics):
+        for params, mean_rmse in zip(grid, means):
             named = {p.name: v for p, v in params.items()}
             rows.append((int(named["numTrees"]), int(named["maxDepth"]),
                          int(named["maxBins"]), float(mean_rmse)))
         self.spark.createDataFrame(
             rows, "num_trees int, max_depth int, max_bins int, mean_rmse double"
         ).coalesce(1).write.mode("overwrite").parquet(self._path("cv_results"))
-        best: RandomForestRegressionModel = cv_model.bestModel
         unit = PipelineModel(stages=[
             *self.preprocessing().stages,
             assembler(self.feature_cols, handle_invalid="keep"),
