@@ -35,11 +35,9 @@ def survey_rules_clean(line):
     return clean(line)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ingest_matches_rules(spark, folder):
-    from conftest import data_dir
-
-    _compare(spark, data_dir(folder))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_matches_rules(spark, request, folder):
+    _compare(spark, request.getfixturevalue(folder))
 
 
 def test_small_cases(spark):
