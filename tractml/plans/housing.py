@@ -256,6 +256,32 @@ def metrics_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
         "town_id", "town_name", "n", "rmse", "mae", "r2")
 
 
+def town_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error per town of the linear model and the tuned forest side by side,
+    to see where the forest helps: ``town_id, town_name, n, linear_rmse, forest_rmse,
+    rmse_change`` (forest minus linear; negative where the forest is better).
+
+    Both models score the same prepared vectors in one pass; per-town sums are
+    partial-aggregated before the shuffle.
+    """
+    job = HousingJob(spark, tables_dir)
+    held = job.model_rows().filter(F.col("split").isin("val", "test"))
+    vec = assembler(ENGINEERED_FEATURES).transform(job.preprocessing().transform(held))
+    linear = job.linear_model().transform(vec).withColumnRenamed(PREDICTION, "linear_prediction")
+    both = job.tuned_forest().transform(linear).select(
+        "town_id", LABEL, "linear_prediction", F.col(PREDICTION).alias("forest_prediction"))
+    lin = metrics_by_group(both, ["town_id"], LABEL, "linear_prediction").select(
+        "town_id", "n", F.col("rmse").alias("linear_rmse"))
+    forest = metrics_by_group(both, ["town_id"], LABEL, "forest_prediction").select(
+        "town_id", F.col("rmse").alias("forest_rmse"))
+    names = job.towns().select("town_id", "town_name")
+    return (lin.join(forest, lin["town_id"].eqNullSafe(forest["town_id"]))
+            .select(lin["town_id"], "n", "linear_rmse", "forest_rmse")
+            .join(names, "town_id", "left")
+            .select("town_id", "town_name", "n", "linear_rmse", "forest_rmse",
+                    (F.col("forest_rmse") - F.col("linear_rmse")).alias("rmse_change")))
+
+
 def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-bin histogram of the linear model's validation residuals."""
     scores = HousingJob(spark, tables_dir).linear_scores().filter(F.col("split") == "val")

@@ -49,10 +49,10 @@ FOREST_GRID = {
 N_FOLDS = 3
 SEED = 42
 
-# Rows per partition of a training frame. Tree learners make one pass per level, so
-# partitions are sized for even task times, and rows are placed by key so seeded fits
-# repeat exactly.
-TRAIN_ROWS_PER_PARTITION = 250_000
+# Rows per partition of a training frame (about 128 MB of vectors). Tree learners make
+# one pass per level, so partitions are sized for even task times, and rows are placed
+# by key so seeded fits repeat exactly.
+TRAIN_ROWS_PER_PARTITION = 1_000_000
 
 
 def save_unit(unit: PipelineModel, path: str, overwrite: bool = False) -> None:
