@@ -137,3 +137,48 @@ def same(a, b) -> bool:
     if isinstance(a, float) and math.isnan(a):
         return isinstance(b, float) and math.isnan(b)
     return a == b
+
+
+WHOLE = re.compile(r"[+-]?\d+")
+
+
+def infer_types(rows):
+    """{(file_name, position): (column_name, type)} by the inference rules."""
+    by_file = defaultdict(list)
+    for f, n, line in rows:
+        by_file[f].append((n, line))
+    out = {}
+    for f, lines in by_file.items():
+        header = None
+        for n, line in lines:
+            if n == 1:
+                header = [h.strip() for h in clean(line).split(",")]
+        if header is None:
+            continue
+        cells = [[] for _ in header]
+        for n, line in lines:
+            if n == 1:
+                continue
+            text = clean(line)
+            if text == "":
+                continue
+            fields = split_csv(text)
+            if fields is None or len(fields) != len(header):
+                continue
+            for i, cell in enumerate(fields):
+                if cell != "":
+                    cells[i].append(cell)
+        for i, name in enumerate(header):
+            vals = cells[i]
+            if not vals:
+                kind = "string"
+            elif all(WHOLE.fullmatch(v) and -2**31 <= int(v) < 2**31 for v in vals):
+                kind = "int"
+            elif all(WHOLE.fullmatch(v) and -2**63 <= int(v) < 2**63 for v in vals):
+                kind = "bigint"
+            elif all(NUMBER.fullmatch(v) or v == "NaN" for v in vals):
+                kind = "double"
+            else:
+                kind = "string"
+            out[(f, i)] = (name, kind)
+    return out

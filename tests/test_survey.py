@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from survey_rules import COLUMNS, parse_lines, same
+from survey_rules import COLUMNS, infer_types, parse_lines, same
 from tractml.sources import survey
 from tractml.sources.tables import read_table
 
@@ -105,3 +105,13 @@ def test_profile_counts_missing(spark, sf001):
         assert r.n_rows == n and 0 <= r.n_missing <= n
     # A file without tract_id makes the column missing for all its rows.
     assert prof["tract_id"].n_missing > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_inferred_types_match_rules(spark, request, folder):
+    lines = read_table(spark, request.getfixturevalue(folder), "survey_lines")
+    rows = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    want = infer_types(rows)
+    got = {(r.file_name, r.position): (r.column_name, r.inferred_type)
+           for r in survey.inferred_types(lines).collect()}
+    assert got == want

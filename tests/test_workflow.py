@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+import textwrap
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -96,3 +101,29 @@ def test_metrics_by_town_covers_held_out_rows(spark, sf0001, job):
     towns = housing.metrics_by_town(spark, sf0001).collect()
     held = job.linear_scores().filter(F.col("split").isin("val", "test")).count()
     assert sum(r.n for r in towns) == held
+
+
+def test_saved_unit_scores_in_a_new_session(job, spark, tmp_path):
+    unit_path = job.ws.path("housing", "final_unit")
+    job.final_unit()
+    raw = job.model_rows().filter(F.col("split") == "test").drop("split", "bucket")
+    raw_path, out_path = str(tmp_path / "raw"), str(tmp_path / "scored")
+    raw.write.parquet(raw_path)
+    script = textwrap.dedent(f"""
+        from pyspark.ml import PipelineModel
+        from pyspark.sql import SparkSession
+        spark = (SparkSession.builder.master("local[2]")
+                 .config("spark.ui.enabled", "false").getOrCreate())
+        unit = PipelineModel.load({unit_path!r})
+        unit.transform(spark.read.parquet({raw_path!r})) \\
+            .select("reading_id", "prediction").write.parquet({out_path!r})
+        spark.stop()
+    """)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root}
+    subprocess.run([sys.executable, "-c", script], check=True, env=env, timeout=600,
+                   capture_output=True)
+    other = {r.reading_id: r.prediction for r in spark.read.parquet(out_path).collect()}
+    here = {r.reading_id: r.prediction for r in
+            job.final_unit().transform(spark.read.parquet(raw_path)).collect()}
+    assert other == here and len(here) > 0
