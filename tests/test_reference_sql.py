@@ -42,19 +42,20 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, sf001, duck, name, job):
-    got = job(spark, sf001)
-    rel = duck.sql(reference_sql(name))
+def test_job_equals_reference_sql(spark, request, folder, name, job):
+    tables = request.getfixturevalue(folder)
+    got = job(spark, tables)
+    rel = _duck(tables).sql(reference_sql(name))
     assert got.columns == rel.columns
     want = rel.fetchall()
     have = [tuple(r) for r in got.collect()]
