@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tractml.operators.profile import histograms, missing_counts
 
@@ -54,3 +55,26 @@ def test_histogram_matches_numpy(spark):
 def test_histogram_infinite_values_left_out(spark):
     got = _hist(spark, [1.0, 2.0, math.inf, -math.inf], 1)
     assert got == [(0, 1.0, 2.0, 2)]
+
+
+def test_preview_is_ordered(spark):
+    from tractml.operators.profile import preview
+
+    df = spark.range(0, 100, numPartitions=4).withColumnRenamed("id", "k")
+    assert [r.k for r in preview(df.orderBy(F.rand(1)), "k", 5).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_read_csv_typed_and_inferred(spark, tmp_path):
+    from tractml.sources.tables import read_csv
+
+    # A made-up CSV for the test.
+    path = tmp_path / "survey.csv"
+    path.write_text("i,d,na,e,n\n1,1.5,NA,,NaN\n2,2,3,4,1.0\n")
+    inferred = read_csv(spark, str(path))
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == [
+        "int", "double", "int", "int", "double"]
+    rows = inferred.collect()
+    assert rows[0].na is None and rows[0].e is None and math.isnan(rows[0].n)
+    typed = read_csv(spark, str(path), "i long, d double, na double, e double, n double")
+    assert typed.schema.simpleString() == "struct<i:bigint,d:double,na:double,e:double,n:double>"
+    assert typed.count() == 2

@@ -30,6 +30,14 @@ def missing_counts(df: DataFrame) -> DataFrame:
     ).select("column_name", "n_rows", "n_missing")
 
 
+def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order: a preview that repeats run to run
+    (a bare ``limit`` returns whichever rows come first). Planned as a top-k, so each
+    task keeps only ``n`` rows."""
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*cols).limit(n)
+
+
 def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

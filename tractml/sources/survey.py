@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tractml.functions.joins import size_checked_broadcast, spread
 from tractml.operators.profile import missing_counts
+from tractml.operators.profile import preview as profile_preview
 from tractml.schemas import INTEGER_FEATURES, LABEL, RAW_FEATURES
 from tractml.sources.tables import read_table
 
@@ -246,7 +247,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` ingested rows by file and line: a repeatable preview."""
-    return rows.orderBy("file_name", "line_no").limit(n)
+    return profile_preview(rows, ["file_name", "line_no"], n)
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
