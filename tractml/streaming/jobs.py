@@ -148,6 +148,60 @@ def start_request_scoring(spark: SparkSession, unit: PipelineModel, landing_dir:
     return _trigger(writer, available_now, interval).start()
 
 
+def start_request_drift(spark: SparkSession, engineer, fences, landing_dir: str, out_dir: str,
+                        checkpoint_dir: str, feature_cols, max_files: int = 1,
+                        redelivery_window: str = "1 hour", available_now: bool = False,
+                        interval: str = "1 minute") -> StreamingQuery:
+    """Daily drift of incoming requests against the train fences, kept current.
+
+    Requests are deduplicated as in scoring, engineered with the saved interaction
+    stage, and aggregated per day of arrival (``window`` over received_at): count, mean
+    and sample std of each feature and the share of values outside its train fences.
+    Each epoch writes the days it updated; :func:`current_windows` keeps the newest.
+    """
+    requests = _source(spark, landing_dir, SCORE_REQUESTS, max_files)
+    first = requests.withWatermark("received_at", redelivery_window) \
+        .dropDuplicatesWithinWatermark(["request_id"]).filter(F.col("features").isNotNull())
+    rows = engineer.transform(flatten_features(first))
+    bounds = {c: (lo, up) for c, _, _, lo, up in fences}
+    aggs = []
+    for i, c in enumerate(feature_cols):
+        v = F.col(c)
+        ok = F.when(v.isNotNull() & ~F.isnan(v), v)
+        lo, up = bounds.get(c, (None, None))
+        outside = F.isnan(v)
+        if lo is not None and up is not None:
+            outside = outside | (v < F.lit(lo)) | (v > F.lit(up))
+        aggs += [F.count(ok).alias(f"n{i}"), F.avg(ok).alias(f"m{i}"),
+                 F.stddev_samp(ok).alias(f"s{i}"), F.count(v).alias(f"nn{i}"),
+                 F.count_if(v.isNotNull() & outside).alias(f"o{i}")]
+    daily = rows.groupBy(F.window("received_at", "1 day").alias("w")).agg(*aggs)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        parts = ", ".join(
+            f"'{c}', n{i}, m{i}, CASE WHEN n{i} >= 2 THEN s{i} END, "
+            f"CASE WHEN nn{i} > 0 THEN o{i} / nn{i} END" for i, c in enumerate(feature_cols))
+        snap = batch.select(
+            F.to_date("w.start").alias("day"),
+            F.expr(f"stack({len(feature_cols)}, {parts}) as (feature, n, mean, std, share_outside)"))
+        snap.select("day", "feature", F.col("n").cast("long"), "mean", "std",
+                    F.col("share_outside").cast("double")).write.mode("overwrite").parquet(
+            f"{out_dir}/{EPOCH}={epoch_id}")
+
+    writer = (daily.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
+    return _trigger(writer, available_now, interval).start()
+
+
+def current_windows(spark: SparkSession, out_dir: str, keys) -> DataFrame:
+    """Newest version of every window row written by an update-mode job."""
+    from pyspark.sql import Window
+
+    rows = spark.read.parquet(out_dir)
+    w = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
+    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", EPOCH)
+
+
 # ---- running profiles ------------------------------------------------------------------
 
 def start_missing_profile(spark: SparkSession, landing_dir: str, out_dir: str,
