@@ -25,6 +25,7 @@ def test_exact_quartiles_are_data_values(spark):
 
 
 @pytest.mark.parametrize("block_rows,max_band_rows", [(2_000_000, 2_000_000), (37, 2_000_000),
+                                                     (2_000_000, 2000), (37, 2000),
                                                      (2_000_000, 0), (37, 0)])
 def test_exact_quantiles_match_sorting(spark, block_rows, max_band_rows):
     rng = np.random.default_rng(3)

@@ -79,8 +79,9 @@ def exact_quantiles(
     Over the ``n`` non-null, non-NaN values of a column sorted ascending, the quantile
     ``p`` is the value at 1-based rank ``ceil(p * n)`` (rank 1 when ``p`` is 0).
 
-    A one-pass sketch (rank error ``band_error``) brackets every target rank between
-    two values; one aggregate then counts, exactly, the values below each bracket and
+    Small inputs (at most ``max_band_rows`` values) are ranked directly. Otherwise a
+    one-pass sketch (rank error ``band_error``) brackets every target rank between two
+    values; one aggregate then counts, exactly, the values below each bracket and
     inside it. Where the target rank provably falls inside its bracket and the brackets
     together hold at most ``max_band_rows`` values, only those values are ranked, so
     the data is scanned twice and shuffled hardly at all. Otherwise, the rows are
@@ -90,6 +91,9 @@ def exact_quantiles(
     spark = df.sparkSession
     cols = list(cols)
     probs = [float(p) for p in probs]
+    if df.count() * len(cols) <= max_band_rows:
+        # Every value fits the budget of a bracket: rank them all directly.
+        return _exact_by_running_totals(df, cols, probs, block_rows)
     edge_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs
                          for d in (-2 * band_error, 2 * band_error)})
     sketch = approx_quantiles(df, cols, edge_probs, band_error)
