@@ -127,3 +127,13 @@ def test_saved_unit_scores_in_a_new_session(job, spark, tmp_path):
     here = {r.reading_id: r.prediction for r in
             job.final_unit().transform(spark.read.parquet(raw_path)).collect()}
     assert other == here and len(here) > 0
+
+
+def test_one_unit_fit_equals_prepared_rows_fit(spark, sf0001):
+    unit = {r.reading_id: r.prediction for r in
+            housing.fit_preprocess_and_model(spark, sf0001).collect()}
+    staged = {r.reading_id: r.prediction for r in
+              housing.batch_score_linear(spark, sf0001)
+              .filter(F.col("split").isin("val", "test")).collect()}
+    assert set(unit) == set(staged) and len(unit) > 0
+    assert max(abs(unit[k] - staged[k]) for k in unit) < 1e-6

@@ -27,10 +27,10 @@ from tractml.operators.models import (
     random_forest,
     top_k,
 )
-from tractml.operators.outliers import IQRFences, IQRFencesModel, capping_counts
+from tractml.operators.outliers import IQRFencesModel, capping_counts
 from tractml.operators.profile import histograms, missing_counts
 from tractml.operators.quantiles import quartile_table
-from tractml.operators.scaling import ZScoreScaler, ZScoreScalerModel
+from tractml.operators.scaling import ZScoreScalerModel
 from tractml.operators.split import fold_column, keyed_split, random_split, split_counts
 from tractml.operators.stump import best_stumps
 from tractml.plans.workflow import RegressionWorkflow
@@ -59,15 +59,6 @@ def interaction_stage() -> InteractionFeatures:
     )
 
 
-def preprocessing_pipeline(relative_error: float = 0.01) -> Pipeline:
-    """Interactions, IQR capping and z-scoring as one estimator fitted on raw rows."""
-    return Pipeline(stages=[
-        interaction_stage(),
-        IQRFences(inputCols=list(ENGINEERED_FEATURES), relativeError=relative_error),
-        ZScoreScaler(inputCols=list(ENGINEERED_FEATURES)),
-    ])
-
-
 class HousingJob(RegressionWorkflow):
     """The housing workflow: curated readings, label PRICE, key reading_id."""
 
@@ -295,7 +286,7 @@ def fit_preprocess_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = HousingJob(spark, tables_dir)
     rows = job.model_rows()
     unit = Pipeline(stages=[
-        *preprocessing_pipeline().getStages(),
+        *job.preprocessing_pipeline().getStages(),
         assembler(ENGINEERED_FEATURES),
         linear_regression(LABEL),
     ]).fit(rows.filter(F.col("split") == "train"))
