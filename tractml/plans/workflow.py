@@ -15,6 +15,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
@@ -174,12 +177,19 @@ class RegressionWorkflow:
             train = self.training_frame(("train",)).cache()
             try:
                 scored_on = self.vectors(("train", "val"))
-                fitted = [
-                    ("LinearRegression", self.linear_model()),
-                    ("DecisionTreeRegressor", decision_tree(self.label, 8, 2, seed=SEED).fit(train)),
+                # The three fits are independent; submitting them together keeps the
+                # cluster busy while each tree learner waits on its driver-side steps.
+                estimators = [
+                    ("DecisionTreeRegressor", decision_tree(self.label, 8, 2, seed=SEED)),
                     ("RandomForestRegressor_baseline",
-                     random_forest(self.label, 100, 8, 32, SEED).fit(train)),
+                     random_forest(self.label, 100, 8, 32, SEED)),
                 ]
+                with ThreadPool(processes=len(estimators) + 1) as pool:
+                    linear = pool.apply_async(inheritable_thread_target(self.linear_model))
+                    trees = pool.map(inheritable_thread_target(lambda e: e[1].fit(train)),
+                                     estimators)
+                    fitted = [("LinearRegression", linear.get())] + [
+                        (name, model) for (name, _), model in zip(estimators, trees)]
                 parts = [model_rows(name, metrics_by_split(
                     m.transform(scored_on), self.label, PREDICTION, "split", ["train", "val"]))
                     for name, m in fitted]
