@@ -55,7 +55,7 @@ def grid_search_cv(
 
     try:
         with ThreadPool(processes=max(1, min(parallelism, len(tasks)))) as pool:
-            pool.map(inheritable_thread_target(run), tasks)
+            pool.map(inheritable_thread_target(dataset.sparkSession)(run), tasks)
     finally:
         for fit_part, held in folds:
             fit_part.unpersist()

@@ -184,10 +184,10 @@ class RegressionWorkflow:
                     ("RandomForestRegressor_baseline",
                      random_forest(self.label, 100, 8, 32, SEED)),
                 ]
+                in_session = inheritable_thread_target(self.spark)
                 with ThreadPool(processes=len(estimators) + 1) as pool:
-                    linear = pool.apply_async(inheritable_thread_target(self.linear_model))
-                    trees = pool.map(inheritable_thread_target(lambda e: e[1].fit(train)),
-                                     estimators)
+                    linear = pool.apply_async(in_session(self.linear_model))
+                    trees = pool.map(in_session(lambda e: e[1].fit(train)), estimators)
                     fitted = [("LinearRegression", linear.get())] + [
                         (name, model) for (name, _), model in zip(estimators, trees)]
                 parts = [model_rows(name, metrics_by_split(
