@@ -120,3 +120,29 @@ def test_top_k_orders_with_ties(spark):
     imp = spark.createDataFrame(rows, "position int, feature string, importance double")
     got = [(r.rank, r.feature) for r in top_k(imp, 3).collect()]
     assert got == [(1, "b"), (2, "d"), (3, "a")]
+
+
+def test_grid_search_equals_cross_validator(spark):
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from tractml.operators.tuning import grid_search_cv
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = x[:, 0] * 2 + np.sin(x[:, 1]) + rng.normal(0, 0.1, 300)
+    df = spark.createDataFrame(
+        [(i % 3, *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))],
+        "fold int, a double, b double, c double, y double").repartition(2, "fold")
+    vec = assembler(["a", "b", "c"]).transform(df).cache()
+    rf = RandomForestRegressor(labelCol="y", seed=42)
+    grid = (ParamGridBuilder().addGrid(rf.numTrees, [3, 6]).addGrid(rf.maxDepth, [2, 4])
+            .build())
+    ev = RegressionEvaluator(labelCol="y", metricName="rmse")
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=ev, numFolds=3,
+                        foldCol="fold").fit(vec)
+    means, best, model = grid_search_cv(rf, grid, vec, "fold", 3, ev, parallelism=4)
+    assert means == pytest.approx(cv.avgMetrics, rel=1e-12)
+    assert best == int(np.argmin(cv.avgMetrics))
+    assert model.getNumTrees == cv.bestModel.getNumTrees
+    assert model.featureImportances == cv.bestModel.featureImportances
