@@ -115,3 +115,15 @@ def test_inferred_types_match_rules(spark, request, folder):
     got = {(r.file_name, r.position): (r.column_name, r.inferred_type)
            for r in survey.inferred_types(lines).collect()}
     assert got == want
+
+
+def test_file_quality_accounts_for_every_line(spark, odd):
+    lines = read_table(spark, odd, "survey_lines")
+    quality = survey.file_quality(lines).collect()
+    ingested = {r.file_name: r.n for r in
+                survey.ingest(lines).groupBy("file_name").count().withColumnRenamed(
+                    "count", "n").collect()}
+    assert len(quality) == lines.select("file_name").distinct().count()
+    for r in quality:
+        assert r.n_data_lines == r.n_empty + r.n_ingested + r.n_field_count + r.n_bad_value
+        assert r.n_ingested == ingested.get(r.file_name, 0)
