@@ -9,6 +9,8 @@ then compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def words_of(text: str = "text") -> Column:
     return F.filter(F.split(lower, NOT_WORD), lambda w: w != "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row, also if used in a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _lookups(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """(item_id, place, term): the two rarest words of each window of each item."""
     terms = items.select("item_id", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
@@ -66,16 +73,22 @@ def occurrences(docs: DataFrame, items: DataFrame, window: int = 10, slack: int
                .where("agree >= least(2, size(words))"))
     candidates = staged(aligned.select("doc_id", "shift", "item_id", "words"), "candidates")
 
-    same = F.expr("transform(words, (w, i) -> int(i + shift >= 0 and w <=> get(doc_words, i + shift)))")
-    length = f"least({window}, size(words))"
-    starts = F.expr(
-        f"filter(sequence(0, size(words) - {length}), "
-        f"s -> aggregate(slice(same, s + 1, {length}), 0, (n, x) -> n + x) >= {length} - {slack})")
-    hit = F.expr(f"array_distinct(flatten(transform(starts, s -> sequence(s, s + {length} - 1))))")
-    texts = docs.select("doc_id", "text").join(
-        small_or_shuffled(candidates, BROADCAST_ROWS), "doc_id").withColumn("doc_words", words_of())
-    return (texts.withColumn("same", same).withColumn("starts", starts)
-            .select("doc_id", F.col("item_id").alias("item"), "shift", F.explode(hit).alias("place"))
+    size = F.least(F.lit(window), F.size("words"))
+
+    def matches(doc: Column) -> Column:
+        """For each word of the item, 1 if the document has it at the same place."""
+        return F.transform("words", lambda w, i: (
+            (i + F.col("shift") >= 0) & w.eqNullSafe(F.get(doc, i + F.col("shift")))).cast("int"))
+
+    def starts(same: Column) -> Column:
+        """Where windows of the item begin that match."""
+        return F.filter(F.sequence(F.lit(0), F.size("words") - size), lambda s: F.aggregate(
+            F.slice(same, s + 1, size), F.lit(0), lambda n, x: n + x) >= size - slack)
+
+    places = F.array_distinct(F.flatten(F.transform(
+        _once(_once(words_of(), matches), starts), lambda s: F.sequence(s, s + size - 1))))
+    return (docs.select("doc_id", "text").join(small_or_shuffled(candidates, BROADCAST_ROWS), "doc_id")
+            .select("doc_id", F.col("item_id").alias("item"), "shift", F.explode(places).alias("place"))
             .join(small_or_shuffled(items.select("item", "item_id"), BROADCAST_ROWS), "item")
             .select("doc_id", "item_id", (F.col("shift") + F.col("place")).alias("position")))
 
