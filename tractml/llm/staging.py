@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from tractml.session import checkpoint_root
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below ``spark.checkpoint.dir`` and read again.
 
     This cuts its lineage: a lost executor costs no recomputation, and several later
     uses read the table instead of computing it again. Each call has a folder of its own.
+    Shuffle files of the write are removed when it ends, as nothing reads them again.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_or_shuffled(df: DataFrame, max_rows: int) -> DataFrame:

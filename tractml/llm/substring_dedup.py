@@ -94,13 +94,13 @@ def without_repeats(docs: DataFrame, described: DataFrame, window: int = 13) ->
     copies = staged(long.join(long.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
                     .where("doc_id > first").select("doc_id", "n_words"), "copies")
 
-    # Anchors that occur in different texts, and the texts that have them.
+    # Anchors that occur in different texts, and the first document of each such text.
     anchors = described.select("doc_id", F.xxhash64("digest").alias("name"), F.explode("anchors").alias("anchor"))
-    shared = (anchors.groupBy("anchor").agg(F.min("name").alias("x"), F.max("name").alias("y"))
-              .where("x <> y").select("anchor"))
-    by_doc = (anchors.select("doc_id", "anchor").join(shared, "anchor")
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    texts = staged(docs.select("doc_id", "text").join(by_doc, "doc_id").join(copies, "doc_id", "left_anti"), "texts")
+    several = (anchors.groupBy("anchor").agg(F.min("name").alias("x"), F.max("name").alias("y"))
+               .where("x <> y").select("anchor"))
+    shared = staged(anchors.select("doc_id", "anchor").join(several, "anchor").join(copies, "doc_id", "left_anti")
+                    .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared")
+    texts = staged(docs.select("doc_id", "text").join(shared, "doc_id"), "texts")
 
     def windows(batches):
         for batch in batches:
@@ -119,12 +119,12 @@ def without_repeats(docs: DataFrame, described: DataFrame, window: int = 13) ->
                     pa.array(np.concatenate(places).astype(np.int32))], ["run", "doc_id", "place"])
 
     occurring = texts.mapInArrow(windows, f"run long, doc_id {id_type}, place int")
-    index = (occurring.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-             .where("source.doc_id < last").select("run", "source"))
-    repeated = (occurring.join(index, "run").where("doc_id > source.doc_id").groupBy("doc_id")
+    index = staged(occurring.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
+             .where("source.doc_id < last").select("run", "source"), "index")
+    repeated = staged(occurring.join(index, "run").where("doc_id > source.doc_id").groupBy("doc_id")
                 .agg(F.sort_array(F.collect_list(F.struct(
                     "place", F.col("source.doc_id").alias("source"), F.col("source.place").alias("source_start"))))
-                    .alias("found")))
+                    .alias("found")), "repeated")
     factor = pa.struct([("start", pa.int64()), ("words", pa.int64()),
                         ("source", texts.limit(0).select("doc_id").toArrow().schema.field(0).type),
                         ("source_start", pa.int64())])
