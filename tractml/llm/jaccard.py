@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractml.llm.staging import components, staged
+from tractml.llm.staging import components, small_or_shuffled, staged
 from tractml.llm.words import mix, ngrams, words_of
 
 #: At most this many frequent n-grams are put last. The order decides how much work is
 #: done, never what is found, so the bound costs no link.
 FREQUENT_NGRAMS = 200_000
+#: Tables up to this many rows of two numbers are sent to every executor.
+BROADCAST_ROWS = 200_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -74,7 +76,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: size and name of its set, and the prefix of its rarest n-grams.
 
     ``common`` is the share of frequent n-grams in the prefix, 0 to 1: texts that others
-    were copied from have a high one.
+    were copied from have a high one. Of equal sets in a partition, one has the prefix.
     """
     frequent = _frequent(docs, n)
     rank_of = np.argsort(frequent)  # by value, for look-up; the rank is the place in frequent
@@ -82,6 +84,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def described(batches):
         known, rank = shared.value
+        names = set()  # of this partition: further copies of a set have no prefix
         for batch in batches:
             out = ([], [], [], [])
             for tokens in ngram_sets(batch.column(1), n):
@@ -96,7 +99,11 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                         common = 1 - min(length, size - len(last)) / length
                         prefix = np.concatenate([tokens[~often], last])
                     prefix = prefix[:length]
-                for column, value in zip(out, (size, set_name(tokens), common, prefix.view(np.int64))):
+                name = set_name(tokens)
+                if name in names:
+                    prefix = prefix[:0]
+                names.add(name)
+                for column, value in zip(out, (size, name, common, prefix.view(np.int64))):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, t) for x, t in zip(out, (
@@ -108,13 +115,29 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
         described, f"doc_id {id_type}, n_shingles long, name long, common double, prefix array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: names of sets) whose sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: names of sets) whose sets are similar enough, written.
+
+    Whole sets are only made for texts that are in a pair, one for each different set.
+    """
+    pairs = staged(pairs, "pairs")
+    names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    chosen = staged(described.select("name", "doc_id").join(names, "name").groupBy("name").agg(
+        F.min("doc_id").alias("doc_id")), "chosen")
+
+    def full(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.view(np.int64) for x in ngram_sets(batch.column(1), n)],
+                                           pa.list_(pa.int64()))], ["name", "tokens"])
+
+    sets = staged(docs.select("doc_id", "text").join(small_or_shuffled(chosen, BROADCAST_ROWS), "doc_id")
+                  .select("name", "text").mapInArrow(full, "name long, tokens array<long>"), "sets")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - common
     side = {x: sets.select(F.col("name").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab"}
-    return (pairs.join(side["a"], "a").join(side["b"], "b")
-            .where(100 * common >= percent * union).select("a", "b"))
+    return staged(pairs.join(side["a"], "a").join(side["b"], "b")
+                  .where(100 * common >= percent * union).select("a", "b"), "links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -127,39 +150,24 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     empty set and are linked with nothing. An empty table gives an empty result.
     """
     described = staged(_described(docs, n, percent), "described")
-    # One row for each different set. Copies end here; what follows sees one of them.
-    postings = (described.where("n_shingles > 0")
-                .select("name", F.col("n_shingles").cast("int").alias("n"), "common",
-                        F.posexplode("prefix").alias("pos", "token")))
+    postings = described.select("name", F.col("n_shingles").cast("int").alias("n"), "common",
+                                F.posexplode("prefix").alias("pos", "token"))
+    several = (postings.groupBy("token").agg(F.min("name").alias("x"), F.max("name").alias("y"))
+               .where("x <> y").select("token"))
+    shared = staged(postings.join(several, "token").distinct(), "shared")
     # The leader of an n-gram is the set with the fewest rare n-grams that has it.
-    leaders = (postings.groupBy("token")
-               .agg(F.min(F.struct((-F.col("common")).alias("rare"), "name", "n")).alias("leader"),
-                    F.min("name").alias("x"), F.max("name").alias("y"))
-               .where("x <> y").select("token", "leader"))
-    shared = staged(postings.join(leaders, "token").groupBy("token", "name", "n", "pos").agg(
-        F.first("leader.name").alias("leader"), F.first("leader.n").alias("leader_n")), "shared")
-
-    # Sets of the documents that share anything, one for each different set.
-    names = shared.select("name").distinct()
-    chosen = described.join(names, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-
-    def full(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.view(np.int64) for x in ngram_sets(batch.column(1), n)],
-                                           pa.list_(pa.int64()))], ["name", "tokens"])
-
-    sets = staged(docs.select("doc_id", "text").join(chosen, "doc_id").select("name", "text")
-                  .mapInArrow(full, "name long, tokens array<long>"), "sets")
+    leaders = shared.groupBy("token").agg(
+        F.min(F.struct((-F.col("common")).alias("rare"), "name", "n")).alias("leader")).select(
+        "token", F.col("leader.name").alias("leader"), F.col("leader.n").alias("leader_n"))
 
     # The least overlap of a link between sets of x and y n-grams.
     def needed(x: str, y: str) -> str:
         return f"ceil({percent} * ({x} + {y}) / {100 + percent})"
 
-    led = (shared.where(f"name <> leader and n - pos >= {needed('n', 'leader_n')} "
+    led = (shared.join(leaders, "token").where(f"name <> leader and n - pos >= {needed('n', 'leader_n')} "
                         f"and leader_n >= {needed('n', 'leader_n')}")
            .select(F.col("name").alias("a"), F.col("leader").alias("b")).distinct())
-    links = staged(_linked(led, sets, percent), "links")
+    links = _linked(led, docs, described, n, percent)
     groups = components(links).select(F.col("node").alias("name"), F.col("component").alias("grp"))
 
     # The matrix: n-grams of each group, with the smallest set and the earliest position.
@@ -178,7 +186,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     found = (opened.join(members, ["token", "grp"])
              .where(f"a_n - a_pos >= {needed('a_n', 'n')} and n - pos >= {needed('a_n', 'n')}")
              .select("a", F.col("name").alias("b")).distinct())
-    links = links.union(_linked(found, sets, percent))
+    links = links.union(_linked(found, docs, described, n, percent))
     groups = components(links).select(F.col("node").alias("name"), F.col("component").alias("grp"))
 
     # Every set belongs to a group, at least its own; the smallest document names it.
