@@ -10,6 +10,7 @@ is refitted on all rows. Fold frames, models and metrics are the same as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from multiprocessing.pool import ThreadPool
 
@@ -20,6 +21,8 @@ from pyspark.ml.param import Param
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractml.operators.models import PREDICTION, random_forest
+
 
 def grid_search_cv(
     estimator: Estimator,
@@ -66,3 +69,43 @@ def grid_search_cv(
     else:
         best = min(range(len(grid)), key=lambda j: (means[j], j))
     return means, best, estimator.fit(dataset, grid[best])
+
+
+def forest_search_cv(grid: Sequence[dict[str, int]], dataset: DataFrame, label: str,
+                     fold_col: str, n_folds: int, parallelism: int, seed: int) -> list[float]:
+    """Mean held-out RMSE of each forest setting (``numTrees``, ``maxDepth``, ``maxBins``).
+
+    The trees of a forest are grown independently and averaged, so settings that differ
+    only in the number of trees share them: blocks of trees, each with its own seed, are
+    fitted once per fold, and a setting averages as many blocks as it has trees for. All
+    settings are scored on every held-out row. Folds and settings run concurrently, the
+    deepest first; ``parallelism`` bounds how many, and with it the memory for node
+    statistics on each executor.
+    """
+    rows = dataset.cache()
+    block = math.gcd(*(g["numTrees"] for g in grid))
+    shapes = sorted({(g["maxDepth"], g["maxBins"]) for g in grid}, reverse=True)
+    found: dict[tuple[int, int, int, int], float] = {}
+
+    def run(task: tuple[tuple[int, int], int]) -> None:
+        (depth, bins), f = task
+        sizes = sorted({g["numTrees"] for g in grid if (g["maxDepth"], g["maxBins"]) == (depth, bins)})
+        fit_part, scored = rows.filter(F.col(fold_col) != f), rows.filter(F.col(fold_col) == f)
+        errors, total = [], F.lit(0.0)
+        for b in range(sizes[-1] // block):
+            model = random_forest(label, block, depth, bins, seed + b).fit(fit_part)
+            scored = model.setPredictionCol(f"{PREDICTION}_{b}").transform(scored)
+            total = total + F.col(f"{PREDICTION}_{b}")
+            if (b + 1) * block in sizes:
+                errors.append(F.sqrt(F.avg((total / (b + 1) - F.col(label)) ** 2)))
+        for size, rmse in zip(sizes, scored.agg(*errors).first()):
+            found[size, depth, bins, f] = rmse
+
+    try:
+        with ThreadPool(processes=max(1, parallelism)) as pool:
+            pool.map(inheritable_thread_target(dataset.sparkSession)(run),
+                     [(shape, f) for shape in shapes for f in range(n_folds)], chunksize=1)
+    finally:
+        rows.unpersist()
+    return [sum(found[g["numTrees"], g["maxDepth"], g["maxBins"], f] for f in range(n_folds)) / n_folds
+            for g in grid]

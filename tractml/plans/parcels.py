@@ -60,8 +60,11 @@ def parcels_workflow(spark: SparkSession, tables_dir: str) -> TableWorkflow:
 
 
 def select_numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature columns of parcels: numeric, not the label or a key, in table order."""
-    table = read_table(spark, tables_dir, "parcels")
+    """Feature columns of parcels: numeric, not the label or a key, in table order.
+
+    The schema is that of the delivered files, so a new numeric column is found.
+    """
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/parcels.parquet")
     return selected_feature_table(spark, table, PARCELS_LABEL, PARCELS_KEYS)
 
 

@@ -14,14 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-
+from itertools import product
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ from tractml.operators.models import (
 from tractml.operators.outliers import IQRFences, IQRFencesModel
 from tractml.operators.scaling import ZScoreScaler, ZScoreScalerModel
 from tractml.operators.split import fold_column
-from tractml.operators.tuning import grid_search_cv
+from tractml.operators.tuning import forest_search_cv
 from tractml.schemas import SPLITS
 from tractml.session import Workspace
 
@@ -51,11 +49,12 @@ FOREST_GRID = {
 }
 N_FOLDS = 3
 SEED = 42
+MAX_CONCURRENT_FITS = 8
 
-# Rows per partition of a training frame (about 128 MB of vectors). Tree learners make
-# one pass per level, so partitions are sized for even task times, and rows are placed
-# by key so seeded fits repeat exactly.
-TRAIN_ROWS_PER_PARTITION = 1_000_000
+# Rows per partition of a training frame. Every partition builds its own statistics of all
+# open tree nodes, so many small ones multiply the work. The number of partitions depends
+# on the rows alone: seeded fits are the same on any cluster.
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def save_unit(unit: PipelineModel, path: str, overwrite: bool = False) -> None:
@@ -83,10 +82,9 @@ class RegressionWorkflow:
         self.engineer = engineer
         self.relative_error = relative_error
         self.grid = dict(grid or FOREST_GRID)
-        # Cross-validation fits run concurrently; small fits leave cores idle.
-        n_fits = N_FOLDS * math.prod(len(v) for v in self.grid.values())
+        # Concurrent fits share the executors' memory for node statistics.
         self.cv_parallelism = cv_parallelism or min(
-            n_fits, max(2, spark.sparkContext.defaultParallelism))
+            MAX_CONCURRENT_FITS, max(2, spark.sparkContext.defaultParallelism))
 
     # ---- inputs ---------------------------------------------------------------------
     def model_rows(self) -> DataFrame:
@@ -153,8 +151,7 @@ class RegressionWorkflow:
         the row count, rows are placed by key and sorted, so seeded fits repeat."""
         vec = self.vectors(splits)
         n = vec.count()
-        parts = max(self.spark.sparkContext.defaultParallelism,
-                    math.ceil(n / TRAIN_ROWS_PER_PARTITION))
+        parts = max(1, math.ceil(n / TRAIN_ROWS_PER_PARTITION))
         return vec.repartition(parts, self.key).sortWithinPartitions(self.key)
 
     # ---- linear model --------------------------------------------------------------
@@ -202,38 +199,22 @@ class RegressionWorkflow:
         return self.spark.read.schema(METRIC_SCHEMA).parquet(self._path("baseline_metrics"))
 
     # ---- tuning ---------------------------------------------------------------------
-    def forest_grid(self, rf) -> list:
-        builder = ParamGridBuilder()
-        for name, values in self.grid.items():
-            builder = builder.addGrid(rf.getParam(name), values)
-        return builder.build()
-
     def tune(self) -> None:
         """Cross-validate the forest grid on hash folds of train rows, refit the best on
         all train rows, and save the cross-validation table and the fitted unit.
 
-        Each fold's fit and held-out rows are cached once and shared by every grid
-        point; the fits of all folds run concurrently, largest first.
+        Settings that differ only in the number of trees share them during the search;
+        the chosen setting is fitted anew as one forest on all train rows.
         """
         if self._exists("final_unit") and self._exists("cv_results"):
             return
         train = self.training_frame(("train",)).withColumn("fold", fold_column(self.key, N_FOLDS))
-        rf = random_forest(self.label, seed=SEED)
-        grid = self.forest_grid(rf)
-        evaluator = RegressionEvaluator(labelCol=self.label, predictionCol=PREDICTION,
-                                        metricName="rmse")
-
-        def cost(params) -> float:
-            named = {p.name: v for p, v in params.items()}
-            return named.get("numTrees", 20) * 2 ** named.get("maxDepth", 5)
-
-        means, _, best = grid_search_cv(rf, grid, train, "fold", N_FOLDS, evaluator,
-                                        self.cv_parallelism, cost=cost)
-        rows = []
-        for params, mean_rmse in zip(grid, means):
-            named = {p.name: v for p, v in params.items()}
-            rows.append((int(named["numTrees"]), int(named["maxDepth"]),
-                         int(named["maxBins"]), float(mean_rmse)))
+        grid = [dict(zip(self.grid, point)) for point in product(*self.grid.values())]
+        means = forest_search_cv(grid, train, self.label, "fold", N_FOLDS, self.cv_parallelism, SEED)
+        chosen = grid[means.index(min(means))]  # the earliest of equals
+        best = random_forest(self.label, chosen["numTrees"], chosen["maxDepth"], chosen["maxBins"],
+                             SEED).fit(train)
+        rows = [(g["numTrees"], g["maxDepth"], g["maxBins"], float(m)) for g, m in zip(grid, means)]
         self.spark.createDataFrame(
             rows, "num_trees int, max_depth int, max_bins int, mean_rmse double"
         ).coalesce(1).write.mode("overwrite").parquet(self._path("cv_results"))

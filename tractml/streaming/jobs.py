@@ -35,8 +35,9 @@ EPOCH = "epoch"
 
 
 def _source(spark: SparkSession, landing_dir: str, schema, max_files: int) -> DataFrame:
+    # Files count as new whatever their modification time, however late they are delivered.
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(landing_dir))
+            .option("maxFileAge", "36500d").parquet(landing_dir))
 
 
 def _epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
