@@ -24,7 +24,7 @@ SPACE = "▁"
 #: Texts are cut before spaces and around line ends, which pieces do not cross.
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 #: Segments whose best segmentation a worker keeps; when they are reached it starts anew.
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 200_000
 #: Longer segments are searched one at a time.
 LONG_SEGMENT = 64
 UNREACHED = float("-inf")
@@ -50,9 +50,6 @@ class PieceModel:
         self.model = model
         self._best: dict[str, bytes] = {}
 
-    def __reduce__(self):
-        return PieceModel, (self.model,)
-
     @cached_property
     def _tables(self):
         model = SentencePieceProcessor(model_proto=self.model)
@@ -203,10 +200,11 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     ``model_file`` is read here and sent to the executors; its size is that of a vocabulary.
     """
     with open(model_file, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(PieceModel(file.read()))
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        model = shared.value
+        # A model of its own for each task: workers outlive tasks, its segments must not.
+        model = PieceModel(shared.value)
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
