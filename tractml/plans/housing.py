@@ -27,10 +27,10 @@ from tractml.operators.models import (
     random_forest,
     top_k,
 )
-from tractml.operators.outliers import IQRFencesModel, capping_counts
+from tractml.operators.outliers import IQRFences, IQRFencesModel, capping_counts
 from tractml.operators.profile import histograms, missing_counts
 from tractml.operators.quantiles import quartile_table
-from tractml.operators.scaling import ZScoreScalerModel
+from tractml.operators.scaling import ZScoreScaler, ZScoreScalerModel
 from tractml.operators.split import fold_column, keyed_split, random_split, split_counts
 from tractml.operators.stump import best_stumps
 from tractml.plans.workflow import RegressionWorkflow
@@ -59,6 +59,17 @@ def interaction_stage() -> InteractionFeatures:
     )
 
 
+def price_unit(relative_error: float = 0.0) -> Pipeline:
+    """Preprocessing and least squares as one unit, to be fitted on raw train rows."""
+    return Pipeline(stages=[
+        interaction_stage(),
+        IQRFences(inputCols=ENGINEERED_FEATURES, relativeError=relative_error),
+        ZScoreScaler(inputCols=ENGINEERED_FEATURES),
+        assembler(ENGINEERED_FEATURES),
+        linear_regression(LABEL),
+    ])
+
+
 class HousingJob(RegressionWorkflow):
     """The housing workflow: curated readings, label PRICE, key reading_id."""
 
@@ -285,11 +296,7 @@ def fit_preprocess_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scoring raw validation and test rows with it."""
     job = HousingJob(spark, tables_dir)
     rows = job.model_rows()
-    unit = Pipeline(stages=[
-        *job.preprocessing_pipeline().getStages(),
-        assembler(ENGINEERED_FEATURES),
-        linear_regression(LABEL),
-    ]).fit(rows.filter(F.col("split") == "train"))
+    unit = price_unit(job.relative_error).fit(rows.filter(F.col("split") == "train"))
     held = rows.filter(F.col("split").isin("val", "test"))
     return unit.transform(held).select(KEY, "split", PREDICTION)
 

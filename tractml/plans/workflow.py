@@ -19,7 +19,7 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from tractml.operators.evaluation import METRIC_SCHEMA, metrics_by_split, model_
 from tractml.operators.models import (
     FEATURES,
     PREDICTION,
+    LeastSquaresModel,
     assembler,
     decision_tree,
     importance_table,
@@ -155,12 +156,12 @@ class RegressionWorkflow:
         return vec.repartition(parts, self.key).sortWithinPartitions(self.key)
 
     # ---- linear model --------------------------------------------------------------
-    def linear_model(self) -> LinearRegressionModel:
+    def linear_model(self) -> LeastSquaresModel:
         if not self._exists("linear"):
             model = linear_regression(self.label).fit(self.vectors(("train",)))
             model.write().overwrite().save(self._path("linear"))
             self.ws.commit(self.name, "linear")
-        return LinearRegressionModel.load(self._path("linear"))
+        return LeastSquaresModel.load(self._path("linear"))
 
     def linear_scores(self) -> DataFrame:
         return self.linear_model().transform(self.vectors(SPLITS)).select(

@@ -22,6 +22,7 @@ from tractml.functions.joins import size_checked_broadcast, spread
 from tractml.operators.profile import missing_counts
 from tractml.operators.profile import preview as profile_preview
 from tractml.schemas import INTEGER_FEATURES, LABEL, RAW_FEATURES
+from tractml.session import Workspace
 from tractml.sources.tables import read_table
 
 # Columns a survey file may carry, in output order, with their types.
@@ -281,14 +282,37 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "survey_lines")
 
 
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All data lines, parsed once and written to the workspace by ``reason``.
+
+    The part with reason ``ok`` is the table of typed rows, the others are the
+    quarantine. Only quarantined lines keep their raw text.
+    """
+    ws = Workspace(spark, tables_dir)
+    parsed = parsed_lines(_lines(spark, tables_dir))
+    if not ws.exists("survey_rows"):
+        parsed.withColumn("line", F.when(F.col("reason") != "ok", F.col("line"))).write.mode(
+            "overwrite").partitionBy("reason").parquet(ws.path("survey_rows"))
+    return spark.read.schema(parsed.schema).parquet(ws.path("survey_rows"))
+
+
 def ingest_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every delivered survey file, parsed by its own header."""
-    return ingest(_lines(spark, tables_dir))
+    """Typed rows of every delivered survey file, parsed by its own header and written
+    as a table."""
+    return good_rows(_parsed(spark, tables_dir))
 
 
 def quarantine_survey_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines of the survey files that could not be parsed, with the reason."""
-    return quarantine(_lines(spark, tables_dir))
+    """Data lines of the survey files that could not be parsed, with the reason; written
+    by the same parse as the typed rows."""
+    return bad_rows(_parsed(spark, tables_dir))
+
+
+def preview_survey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five typed survey rows by file and line; prints the schema."""
+    rows = ingest_survey_csv(spark, tables_dir)
+    rows.printSchema()
+    return preview(rows)
 
 
 def validate_survey_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,5 +331,7 @@ def survey_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_and_profile_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing-value profile of the ingested survey rows (quarantined lines excluded)."""
-    return ingest_profile(ingest(_lines(spark, tables_dir)))
+    """Missing-value profile of the ingested survey rows (quarantined lines excluded).
+    Prints the schema and the first five rows."""
+    preview_survey_rows(spark, tables_dir).show()
+    return ingest_profile(ingest_survey_csv(spark, tables_dir))
