@@ -6,7 +6,9 @@ import datetime as dt
 
 from tractml.operators.curate import curate_readings
 from tractml.operators.profile import missing_counts
-from tractml.schemas import TRACT_READINGS
+from tractml.plans.housing import HousingJob, price_unit
+from tractml.plans.scoring import score_requests_frame
+from tractml.schemas import SCORE_REQUESTS, TRACT_READINGS
 from tractml.streaming import jobs
 
 
@@ -62,3 +64,23 @@ def test_running_missing_profile_equals_batch(spark, tmp_path):
     got = _sorted(jobs.latest_snapshot(spark, out))
     want = _sorted(missing_counts(spark.createDataFrame(rows, TRACT_READINGS)))
     assert got == want
+
+
+def test_late_and_repeated_requests_are_scored_once(spark, sf0001, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    unit = price_unit(0.01).fit(HousingJob(spark, sf0001).model_rows())
+    given = spark.read.parquet(f"{sf0001}/score_requests.parquet").limit(4).collect()
+    day = dt.datetime(2024, 6, 10)
+
+    def request(i, received, features):
+        return i, 100 + i, dt.datetime(2024, 6, 1), received, "app", given[features]["features"]
+
+    # Made up for the test: request 1 comes twice in one file with different features.
+    first = [request(1, day + dt.timedelta(minutes=5), 0), request(1, day, 1), request(2, day, 2)]
+    late = [request(3, day - dt.timedelta(days=9), 3), request(2, day + dt.timedelta(days=1), 0)]
+    for rows in (first, late):
+        spark.createDataFrame(rows, SCORE_REQUESTS).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_to_end(jobs.start_request_scoring, spark, unit, landing, out, ck)
+    got = spark.read.parquet(out).select("request_id", "tract_id", "status", "prediction")
+    assert _sorted(got) == _sorted(score_requests_frame(unit, spark.createDataFrame(first + late, SCORE_REQUESTS)))
+    assert got.count() == 3

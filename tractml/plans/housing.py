@@ -60,12 +60,13 @@ def interaction_stage() -> InteractionFeatures:
 
 
 def price_unit(relative_error: float = 0.0) -> Pipeline:
-    """Preprocessing and least squares as one unit, to be fitted on raw train rows."""
+    """Preprocessing and least squares as one unit, to be fitted on complete raw train
+    rows. Rows that lack a feature pass through the fitted unit without a valid prediction."""
     return Pipeline(stages=[
         interaction_stage(),
         IQRFences(inputCols=ENGINEERED_FEATURES, relativeError=relative_error),
         ZScoreScaler(inputCols=ENGINEERED_FEATURES),
-        assembler(ENGINEERED_FEATURES),
+        assembler(ENGINEERED_FEATURES, handle_invalid="keep"),
         linear_regression(LABEL),
     ])
 

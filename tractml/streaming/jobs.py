@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractml.functions.columns import is_missing
 from tractml.operators.curate import READING_KEY, READING_PRECEDENCE, curate_readings
-from tractml.plans.scoring import flatten_features, score_rows
+from tractml.plans.scoring import first_requests, flatten_features, score_rows
 from tractml.schemas import LABEL, RAW_FEATURES, SCORE_REQUESTS, SURVEY_LINES, TRACT_READINGS
 from tractml.sources.survey import (
     INGEST_SCHEMA,
@@ -131,21 +131,26 @@ def current_readings(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 def start_request_scoring(spark: SparkSession, unit: PipelineModel, landing_dir: str,
                           out_dir: str, checkpoint_dir: str, max_files: int = 1,
-                          redelivery_window: str = "1 hour", available_now: bool = False,
-                          interval: str = "1 minute") -> StreamingQuery:
+                          available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Score requests as they arrive with the saved unit, once per request_id.
 
-    Repeated deliveries arrive within ``redelivery_window`` of the first, so dedup state
-    is kept only that long (watermark on arrival time); a request sent days earlier but
-    arriving now is still scored. The file sink commits each micro-batch exactly once.
+    Of the deliveries in a micro-batch the earliest counts, and ids that an earlier epoch
+    scored are skipped. Nothing is dropped for being late, and no state is kept: the
+    written scores tell which ids are done.
     """
     requests = _source(spark, landing_dir, SCORE_REQUESTS, max_files)
-    first = requests.withWatermark("received_at", redelivery_window) \
-        .dropDuplicatesWithinWatermark(["request_id"])
-    scored = score_rows(unit, flatten_features(first)).select(
-        "request_id", "tract_id", "status", "prediction")
-    writer = (scored.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        first = first_requests(batch)
+        if epoch_id:
+            done = (spark.read.schema(f"request_id long, {EPOCH} long").parquet(out_dir)
+                    .where(F.col(EPOCH) < epoch_id).select("request_id"))
+            first = first.join(done, "request_id", "left_anti")
+        score_rows(unit, flatten_features(first)).select(
+            "request_id", "tract_id", "status", "prediction").write.mode("overwrite").parquet(
+            f"{out_dir}/{EPOCH}={epoch_id}")
+
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
