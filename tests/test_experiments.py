@@ -12,7 +12,6 @@ from tractml.operators.curate import READING_KEY, curate_readings
 from tractml.operators.models import assembler, linear_regression
 from tractml.plans import experiments, exploration, housing, loads
 from tractml.schemas import ENGINEERED_FEATURES, LABEL, RAW_FEATURES
-from tractml.session import Workspace
 from tractml.sources import survey
 
 
@@ -58,7 +57,7 @@ def test_missing_features_get_the_train_median(spark, odd):
 
 def test_merged_load_equals_one_curation(spark, odd):
     changes = loads.merge_latest_load(spark, odd)
-    ws = Workspace(spark, odd)
+    ws = housing.HousingJob(spark, odd).ws
     before, after = (spark.read.parquet(ws.path("load", x)) for x in ("before", "after"))
     whole = curate_readings(housing.HousingJob(spark, odd).readings())
     assert sorted(r[0] for r in after.select("reading_id").collect()) == sorted(

@@ -22,7 +22,7 @@ SMALL_GRID = {"numTrees": [5, 10], "maxDepth": [3], "maxBins": [16]}
 
 @pytest.fixture(scope="module")
 def job(spark, sf0001, tmp_path_factory):
-    ws = Workspace(spark, sf0001, root=str(tmp_path_factory.mktemp("ws")))
+    ws = Workspace(spark, sf0001, ["tract_readings"], root=str(tmp_path_factory.mktemp("ws")))
     j = HousingJob(spark, sf0001, workspace=ws)
     j.grid = SMALL_GRID
     return j

@@ -75,7 +75,7 @@ class HousingJob(RegressionWorkflow):
     """The housing workflow: curated readings, label PRICE, key reading_id."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, workspace: Workspace | None = None):
-        super().__init__(spark, workspace or Workspace(spark, tables_dir), "housing",
+        super().__init__(spark, workspace or Workspace(spark, tables_dir, ["tract_readings"]), "housing",
                          LABEL, KEY, ENGINEERED_FEATURES, engineer=interaction_stage())
         self.tables_dir = tables_dir
 

@@ -94,4 +94,4 @@ def retrain_and_promote_model(spark: SparkSession, tables_dir: str) -> DataFrame
 def unit_in_service(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved price model that won the last comparison."""
     role = retrain_and_promote_model(spark, tables_dir).where("in_service").first()["role"]
-    return PipelineModel.load(Workspace(spark, tables_dir).path("service", role))
+    return PipelineModel.load(HousingJob(spark, tables_dir).ws.path("service", role))

@@ -55,7 +55,7 @@ PARCELS_KEYS = ("parcel_id", "town_id")
 def parcels_workflow(spark: SparkSession, tables_dir: str) -> TableWorkflow:
     table = read_table(spark, tables_dir, "parcels")
     features = [f.name for f in numeric_feature_columns(table.schema, PARCELS_LABEL, PARCELS_KEYS)]
-    return TableWorkflow(spark, table, Workspace(spark, tables_dir), "parcels",
+    return TableWorkflow(spark, table, Workspace(spark, tables_dir, ["parcels"]), "parcels",
                          PARCELS_LABEL, PARCELS_KEY, features)
 
 

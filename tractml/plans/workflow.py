@@ -205,9 +205,10 @@ class RegressionWorkflow:
         all train rows, and save the cross-validation table and the fitted unit.
 
         Settings that differ only in the number of trees share them during the search;
-        the chosen setting is fitted anew as one forest on all train rows.
+        the chosen setting is fitted anew as one forest on all train rows. A finished unit
+        is never replaced; only what a stopped run left behind is.
         """
-        if self._exists("final_unit") and self._exists("cv_results"):
+        if self._exists("final_unit"):
             return
         train = self.training_frame(("train",)).withColumn("fold", fold_column(self.key, N_FOLDS))
         grid = [dict(zip(self.grid, point)) for point in product(*self.grid.values())]

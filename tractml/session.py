@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter for these jobs at any scale. AQE coalesces the small shuffles of
 # per-feature statistics and splits skewed partitions (one town holds ~10% of rows).
@@ -71,31 +74,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _fingerprint(tables_dir: str, extra: str = "") -> str:
-    """Short stable id of an input folder, so artefacts of different inputs never mix."""
-    parts = [os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir]
-    if os.path.isdir(tables_dir):
-        for name in sorted(os.listdir(tables_dir)):
-            st = os.stat(os.path.join(tables_dir, name))
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    parts.append(WORKSPACE_VERSION)
-    parts.append(CODE_VERSION)
-    parts.append(extra)
+def _fingerprint(spark: SparkSession, tables_dir: str, tables: Sequence[str]) -> str:
+    """Short id of the content of some input tables, so artefacts of different inputs
+    never mix. Spark lists the files, so any storage it reads will do."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{tables_dir}/{name}.parquet" for name in tables])
+             .select(F.xxhash64("path", "length", F.unix_micros("modificationTime")).alias("h")))
+    found = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    parts = [tables_dir, *tables, *map(str, found), WORKSPACE_VERSION, CODE_VERSION]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 class Workspace:
-    """Folder of written tables and models derived from one input folder.
+    """Folder of written tables and models derived from some tables of an input folder.
+
+    It changes with the content of ``tables`` only: a model made from readings stays where
+    it is when new requests arrive, and is fitted anew when new readings do.
 
     Jobs that share fitted artefacts (fences, moments, the tuned forest) read them from
     here instead of refitting, so every report of a run describes the same fitted unit.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, tables: Sequence[str],
+                 root: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         base = root if root is not None else f"{checkpoint_root(spark)}/tractml"
-        self.root = f"{base.rstrip('/')}/{_fingerprint(self.tables_dir)}"
+        self.root = f"{base.rstrip('/')}/{_fingerprint(spark, self.tables_dir, tables)}"
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -107,15 +112,13 @@ class Workspace:
         """True when a committed output is there: a table whose write job finished
         (Spark's ``_SUCCESS``) or a model marked by :meth:`commit` after its save."""
         path = self.path(*parts)
-        markers = [f"{path}/_SUCCESS", f"{path}/_committed/_SUCCESS"]
-        if "://" not in path or path.startswith("file:"):
-            return any(os.path.exists(m.removeprefix("file:")) for m in markers)
-        for marker in markers:
+        for marker in (f"{path}/_SUCCESS", f"{path}/_committed/_SUCCESS"):
             try:
-                self.spark.read.text(marker).schema
+                self.spark.read.text(marker)
                 return True
-            except Exception:
-                continue
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return False
 
     def commit(self, *parts: str) -> None:

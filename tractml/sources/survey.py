@@ -288,7 +288,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     The part with reason ``ok`` is the table of typed rows, the others are the
     quarantine. Only quarantined lines keep their raw text.
     """
-    ws = Workspace(spark, tables_dir)
+    ws = Workspace(spark, tables_dir, ["survey_lines"])
     parsed = parsed_lines(_lines(spark, tables_dir))
     if not ws.exists("survey_rows"):
         parsed.withColumn("line", F.when(F.col("reason") != "ok", F.col("line"))).write.mode(
