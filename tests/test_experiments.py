@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tractml.operators.curate import READING_KEY, curate_readings
@@ -93,3 +94,13 @@ def test_survey_is_parsed_once_into_typed_rows_and_quarantine(spark, sf0001):
     first = survey.preview_survey_rows(spark, sf0001).collect()
     rows = sorted(survey.ingest(lines).collect(), key=lambda r: (r.file_name, r.line_no))[:5]
     assert list(map(str, first)) == list(map(str, rows))
+
+
+def test_boosted_trees_keep_the_best_number_of_rounds(spark, sf0001):
+    rows = experiments.boosted_trees_by_round(spark, sf0001, rounds=6).orderBy("n_trees").collect()
+    assert [r.n_trees for r in rows] == list(range(1, 7))
+    assert all(b.train_rmse <= a.train_rmse * (1 + 1e-9) for a, b in zip(rows, rows[1:]))
+    best = min(rows, key=lambda r: (r.val_rmse, r.n_trees))
+    assert [r.n_trees for r in rows if r.is_best] == [best.n_trees]
+    saved = GBTRegressionModel.load(housing.HousingJob(spark, sf0001).ws.path("boosted", "model"))
+    assert saved.getNumTrees == best.n_trees
