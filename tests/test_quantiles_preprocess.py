@@ -10,8 +10,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tractml.operators.outliers import IQRFences, capping_counts
-from tractml.operators.quantiles import _ceil_rank, exact_quantiles, quartile_table
+from tractml.operators.quantiles import _ceil_rank, exact_quantiles, quantile_brackets, quartile_table
 from tractml.operators.scaling import ZScoreScaler
+from tractml.plans.housing import HousingJob
+from tractml.schemas import ENGINEERED_FEATURES
 
 
 def _x(spark, values):
@@ -24,23 +26,37 @@ def test_exact_quartiles_are_data_values(spark):
     assert (row.q1, row.q3) == (2.0, 6.0)
 
 
-@pytest.mark.parametrize("block_rows,max_band_rows", [(2_000_000, 2_000_000), (37, 2_000_000),
-                                                     (2_000_000, 2000), (37, 2000),
-                                                     (2_000_000, 0), (37, 0)])
-def test_exact_quantiles_match_sorting(spark, block_rows, max_band_rows):
+@pytest.mark.parametrize("block_rows", [2_000_000, 37])
+@pytest.mark.parametrize("band_error", [0.001, 0.02, 0.3])
+def test_exact_quantiles_match_sorting(spark, block_rows, band_error):
     rng = np.random.default_rng(3)
-    a = np.round(rng.normal(0, 5, 1500), 1)          # many repeated values
-    b = rng.exponential(2, 1500)
-    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
-    got = {(r.feature, r.p): r.value for r in
-           exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0],
-                           block_rows=block_rows, max_band_rows=max_band_rows).collect()}
-    for name, col in [("a", a), ("b", b)]:
+    cols = {"a": np.round(rng.normal(0, 5, 1500), 1),              # many repeated values
+            "b": rng.exponential(2, 1500),
+            "c": np.where(rng.random(1500) < 0.7, 0.0, rng.normal(size=1500)),  # one value most often
+            "d": np.full(1500, 4.0)}
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*cols.values())],
+                               ", ".join(f"{c} double" for c in cols))
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    rows = exact_quantiles(df, list(cols), probs, block_rows=block_rows, band_error=band_error).collect()
+    got = {(r.feature, r.p): r.value for r in rows}
+    assert len(rows) == len(cols) * len(probs) and {r.n for r in rows} == {1500}
+    for name, col in cols.items():
         s = np.sort(col)
-        for p in [0.0, 0.25, 0.5, 0.75, 1.0]:
+        for p in probs:
             assert got[(name, p)] == s[_ceil_rank(p, len(s)) - 1]
 
 
+def test_few_values_are_ranked_for_exact_quartiles(spark, sf001):
+    job = HousingJob(spark, sf001)
+    train = job.engineered().filter(F.col("split") == "train").cache()
+    brackets = quantile_brackets(train, ENGINEERED_FEATURES, [0.25, 0.75])
+    assert len(brackets) == 2 * len(ENGINEERED_FEATURES)
+    assert any(b.lo == b.hi for b in brackets)  # tied: nothing to rank
+    for b in brackets:
+        ranked = 0 if b.lo == b.hi else train.where(F.col(b.feature).between(b.lo, b.hi)).select(b.feature).distinct().count()
+        assert ranked <= 0.01 * b.n
+
+
 def test_approx_quartiles_within_rank_error(spark):
     rng = np.random.default_rng(5)
     v = rng.lognormal(0, 1, 5000)

@@ -61,21 +61,3 @@ def test_job_equals_reference_sql(spark, request, folder, name, job):
     have = [tuple(r) for r in got.collect()]
     assert len(have) == len(want)
     assert _rows(have) == _rows(want)
-
-
-def test_bracketed_exact_quartiles_equal_reference_sql(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tractml.operators.quantiles import exact_quantiles
-
-    job = housing.HousingJob(spark, sf001)
-    train = job.engineered().filter(F.col("split") == "train")
-    # Features without heavy ties, and a band budget far below their value count, so the
-    # brackets are small enough to be used instead of ranking every value.
-    features = ["CRIM", "AGE", "B", "RM_LSTAT", "NOX_INDUS"]
-    got = {(r.feature, r.p): r.value for r in
-           exact_quantiles(train, features, [0.25, 0.75], max_band_rows=5000).collect()}
-    want = _duck(sf001).sql(reference_sql("exact_quartiles")).fetchall()
-    for feature, q1, q3 in want:
-        if feature in features:
-            assert got[(feature, 0.25)] == q1 and got[(feature, 0.75)] == q3

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tractml.operators.curate import curate_readings
 from tractml.operators.profile import missing_counts
 from tractml.plans.housing import HousingJob, price_unit
-from tractml.plans.scoring import score_requests_frame
+from tractml.plans.scoring import first_requests, flatten_features, score_requests_frame
 from tractml.schemas import SCORE_REQUESTS, TRACT_READINGS
 from tractml.streaming import jobs
 
@@ -28,7 +31,8 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_upsert_equals_batch_curation_and_replays_change_nothing(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_upsert_equals_batch_curation_and_replays_change_nothing(spark, tmp_path, compact_every):
     landing, changes, ck = (str(tmp_path / n) for n in ("landing", "changes", "ck"))
     day = dt.datetime(2020, 3, 1)
     first = [_reading(1, 10, 2020, 1, day, 1.0), _reading(2, 11, 2020, 1, day, 2.0),
@@ -38,18 +42,18 @@ def test_upsert_equals_batch_curation_and_replays_change_nothing(spark, tmp_path
               _reading(5, 11, 2020, 1, day + dt.timedelta(days=2), 5.0)]    # later load
     late = [_reading(6, 12, 2021, 3, day + dt.timedelta(days=700), 6.0)]    # years late
     _land(spark, first, landing)
-    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck)
+    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck, compact_every=compact_every)
     _land(spark, second, landing)
     _land(spark, late, landing)
-    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck)
+    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck, compact_every=compact_every)
     got = _sorted(jobs.current_readings(spark, changes))
     want = _sorted(curate_readings(spark.createDataFrame(first + second + late, TRACT_READINGS)))
     assert got == want
     assert {r[0] for r in got} == {4, 5, 6}
     # A restart with nothing new, then a re-delivered copy, change nothing.
-    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck)
+    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck, compact_every=compact_every)
     _land(spark, [_reading(5, 11, 2020, 1, day + dt.timedelta(days=2), 5.0)], landing)
-    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck)
+    jobs.run_to_end(jobs.start_readings_upsert, spark, landing, changes, ck, compact_every=compact_every)
     assert _sorted(jobs.current_readings(spark, changes)) == want
 
 
@@ -84,3 +88,24 @@ def test_late_and_repeated_requests_are_scored_once(spark, sf0001, tmp_path):
     got = spark.read.parquet(out).select("request_id", "tract_id", "status", "prediction")
     assert _sorted(got) == _sorted(score_requests_frame(unit, spark.createDataFrame(first + late, SCORE_REQUESTS)))
     assert got.count() == 3
+
+
+def test_late_requests_count_in_the_drift_of_their_day(spark, sf0001, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    job = HousingJob(spark, sf0001)
+    requests = spark.read.parquet(f"{sf0001}/score_requests.parquet").where("features is not null").limit(40)
+    newest_first = [r for r in requests.orderBy(F.desc("received_at")).collect()]
+    for rows in (newest_first[:15], newest_first[10:]):  # five requests come twice
+        spark.createDataFrame(rows, SCORE_REQUESTS).write.mode("append").parquet(landing)
+        jobs.run_to_end(jobs.start_request_drift, spark, job.engineer, job.fences().fences(), landing, out, ck,
+                        ["CRIM", "AGE"], max_files=100)
+    rows = job.engineer.transform(flatten_features(first_requests(spark.createDataFrame(newest_first, SCORE_REQUESTS))))
+    for feature in ("CRIM", "AGE"):
+        v = F.nanvl(feature, F.lit(None).cast("double"))
+        want = {r.day: r for r in rows.groupBy(F.to_date("received_at").alias("day")).agg(
+            F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std")).collect()}
+        got = {r.day: r for r in jobs.daily_drift(spark, out).where(F.col("feature") == feature).collect()}
+        assert got.keys() == want.keys()
+        for day, r in got.items():
+            assert r.n == want[day].n
+            assert (r.mean, r.std) == (pytest.approx(want[day].mean), pytest.approx(want[day].std))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from survey_rules import COLUMNS, infer_types, parse_lines, same
 from tractml.sources import survey
@@ -125,5 +126,16 @@ def test_file_quality_accounts_for_every_line(spark, odd):
                     "count", "n").collect()}
     assert len(quality) == lines.select("file_name").distinct().count()
     for r in quality:
-        assert r.n_data_lines == r.n_empty + r.n_ingested + r.n_field_count + r.n_bad_value
+        assert r.n_data_lines == r.n_empty + r.n_ingested + r.n_no_header + r.n_field_count + r.n_bad_value
         assert r.n_ingested == ingested.get(r.file_name, 0)
+
+
+def test_lines_without_a_header_are_quarantined(spark):
+    # Made up for the test: one file lacks its first line.
+    lines = [("a.csv", 1, "CRIM,PRICE"), ("a.csv", 2, "1,2"), ("b.csv", 2, "3,4"), ("b.csv", 3, "")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string").withColumn(
+        "received_at", F.lit("2024-01-01").cast("timestamp"))
+    assert [(r.file_name, r.line_no) for r in survey.ingest(df).collect()] == [("a.csv", 2)]
+    assert [tuple(r) for r in survey.quarantine(df).collect()] == [("b.csv", 2, "no_header", "3,4")]
+    b = survey.file_quality(df).where("file_name = 'b.csv'").first()
+    assert (b.n_data_lines, b.n_empty, b.n_no_header, b.n_ingested) == (2, 1, 1, 0)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractml.operators.prefix import DEFAULT_BLOCK_ROWS, running_totals
@@ -41,29 +42,45 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _rank_expr(p: Column, n: Column) -> Column:
-    """1-based rank ``ceil(p * n)``, at least 1, guarded against ``p * n`` landing a
-    hair above an integer (0.75 * 8 = 6.000000000000001 must stay rank 6)."""
-    prod = p * n
-    near = F.abs(prod - F.round(prod)) < 1e-9
-    return F.greatest(F.lit(1), F.when(near, F.round(prod)).otherwise(F.ceil(prod))).cast("long")
-
-
-def _exact_by_running_totals(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                             block_rows: int) -> DataFrame:
-    """Exact quantiles from counts per distinct value and blocked running totals."""
-    counts = _long_values(df, cols).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    cum = running_totals(counts, "feature", "value", ["cnt"], block_rows=block_rows)
-    totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    targets = df.sparkSession.createDataFrame(
-        [(c, float(p)) for c in cols for p in probs], "feature string, p double"
-    ).join(totals, "feature", "left").withColumn("rank", _rank_expr(F.col("p"), F.col("n")))
-    hits = cum.join(targets.select("feature", "p", "n", "rank"), "feature").filter(
-        (F.col("cum_cnt") >= F.col("rank")) & (F.col("cum_cnt") - F.col("cnt") < F.col("rank"))
-    ).select("feature", "p", "value")
-    return targets.join(hits, ["feature", "p"], "left").select(
-        "feature", "p", F.col("n").cast("long").alias("n"), "value")
+class Bracket(NamedTuple):
+    """Where the quantile ``p`` of a column of ``n`` values lies: between the values ``lo``
+    and ``hi``, at 1-based ``rank`` among the values from ``lo`` on."""
+
+    feature: str
+    p: float
+    n: int
+    lo: float
+    hi: float
+    rank: int
+
+
+def quantile_brackets(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                      band_error: float = 0.001) -> list[Bracket]:
+    """A bracket for each quantile of each column that has values.
+
+    A one-pass sketch (rank error ``band_error``) proposes two values around each target
+    rank; one aggregate then counts, exactly, the values below and between them. If a
+    target rank should lie outside, its bracket is the whole column.
+    """
+    edge_of = {(p, side): min(1.0, max(0.0, p + side * 2 * band_error)) for p in probs for side in (-1, 1)}
+    edges = sorted(set(edge_of.values()))
+    sketch = approx_quantiles(df, cols, edges, band_error)
+    found = [(c, p, *(sketch[c][edges.index(edge_of[p, side])] for side in (-1, 1)))
+             for c in cols if sketch[c] for p in probs]
+    if not found:
+        return []
+    data = df.select([F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    counted = data.agg(*[F.count(c).alias(f"n_{c}") for c in cols], *[
+        F.struct(F.count_if(F.col(c) < lo).alias("below"), F.count_if(F.col(c).between(lo, hi)).alias("inside"))
+        .alias(f"b_{i}") for i, (c, _, lo, hi) in enumerate(found)]).first()
+    brackets = []
+    for i, (c, p, lo, hi) in enumerate(found):
+        n, (below, inside) = counted[f"n_{c}"], counted[f"b_{i}"]
+        rank = _ceil_rank(p, n)
+        if not below < rank <= below + inside:
+            lo, hi, below = -math.inf, math.inf, 0
+        brackets.append(Bracket(c, p, n, lo, hi, rank - below))
+    return brackets
 
 
 def exact_quantiles(
@@ -72,84 +89,40 @@ def exact_quantiles(
     probs: Sequence[float],
     block_rows: int = DEFAULT_BLOCK_ROWS,
     band_error: float = 0.001,
-    max_band_rows: int = 2_000_000,
 ) -> DataFrame:
     """Exact quantiles as data values: ``feature, p, n, value``.
 
     Over the ``n`` non-null, non-NaN values of a column sorted ascending, the quantile
     ``p`` is the value at 1-based rank ``ceil(p * n)`` (rank 1 when ``p`` is 0).
 
-    Small inputs (at most ``max_band_rows`` values) are ranked directly. Otherwise a
-    one-pass sketch (rank error ``band_error``) brackets every target rank between two
-    values; one aggregate then counts, exactly, the values below each bracket and
-    inside it. Where the target rank provably falls inside its bracket and the brackets
-    together hold at most ``max_band_rows`` values, only those values are ranked, so
-    the data is scanned twice and shuffled hardly at all. Otherwise, the rows are
-    counted per distinct value and ranked with blocked running totals. Both ways are
-    exact; no column is sorted in one task.
+    Each target is first bracketed between two close values (:func:`quantile_brackets`).
+    Where both are the same, as in columns with many ties, that value is the answer. Of the
+    other brackets the distinct values are counted and ranked with blocked running totals,
+    so the data is scanned three times and shuffled hardly at all, and no column is sorted
+    in one task.
     """
     spark = df.sparkSession
     cols = list(cols)
-    probs = [float(p) for p in probs]
-    if df.count() * len(cols) <= max_band_rows:
-        # Every value fits the budget of a bracket: rank them all directly.
-        return _exact_by_running_totals(df, cols, probs, block_rows)
-    edge_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs
-                         for d in (-2 * band_error, 2 * band_error)})
-    sketch = approx_quantiles(df, cols, edge_probs, band_error)
-    brackets = []
-    for c in cols:
-        q = sketch.get(c)
-        if not q:
-            continue
-        at = dict(zip(edge_probs, q))
-        for p in probs:
-            lo = at[min(1.0, max(0.0, p - 2 * band_error))]
-            hi = at[min(1.0, max(0.0, p + 2 * band_error))]
-            brackets.append((c, p, float(lo), float(hi)))
-    if not brackets:
-        return _exact_by_running_totals(df, cols, probs, block_rows)
-
-    data = df.select([F.col(c).cast("double").alias(c) for c in cols])
-    aggs = [F.count(F.when(~F.isnan(c), F.col(c))).alias(f"n_{i}") for i, c in enumerate(cols)]
-    for k, (c, p, lo, hi) in enumerate(brackets):
-        v = F.col(c)
-        aggs += [F.count_if(v < F.lit(lo)).alias(f"below_{k}"),
-                 F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"band_{k}")]
-    counted = data.agg(*aggs).collect()[0]
-    n_of = {c: int(counted[f"n_{i}"]) for i, c in enumerate(cols)}
-
-    usable, band_total = [], 0
-    for k, (c, p, lo, hi) in enumerate(brackets):
-        n = n_of[c]
-        rank = _ceil_rank(p, n)
-        below, band = int(counted[f"below_{k}"]), int(counted[f"band_{k}"])
-        if below < rank <= below + band:
-            usable.append((c, p, lo, hi, rank - below, n))
-            band_total += band
-    if len(usable) < len(brackets) or band_total > max_band_rows:
-        return _exact_by_running_totals(df, cols, probs, block_rows)
-
-    # The bracket table has one row per (column, probability), so broadcasting it is
-    # bounded by the request, not by the data.
-    table = spark.createDataFrame(
-        usable, "feature string, p double, lo double, hi double, band_rank long, n long")
-    in_band = _long_values(df, cols).join(F.broadcast(table), "feature").filter(
-        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    counts = in_band.groupBy(
-        F.concat_ws("|", "feature", F.col("p").cast("string")).alias("target"), "value"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    cum = running_totals(counts, "target", "value", ["cnt"], block_rows=block_rows)
-    keyed = table.withColumn("target", F.concat_ws("|", "feature", F.col("p").cast("string")))
-    hits = cum.join(keyed.select("target", "band_rank"), "target").filter(
-        (F.col("cum_cnt") >= F.col("band_rank"))
-        & (F.col("cum_cnt") - F.col("cnt") < F.col("band_rank"))
-    ).select("target", "value")
-    found = keyed.join(hits, "target", "left").select("feature", "p", "value")
-    all_targets = spark.createDataFrame(
-        [(c, p, n_of[c]) for c in cols for p in probs], "feature string, p double, n long")
-    return all_targets.join(found, ["feature", "p"], "left").select(
-        "feature", "p", "n", F.when(F.col("n") > 0, F.col("value")).alias("value"))
+    probs = list(dict.fromkeys(float(p) for p in probs))
+    brackets = quantile_brackets(df, cols, probs, band_error)
+    # One row per (column, probability): bounded by the request, not by the data.
+    tied = spark.createDataFrame([(b.feature, b.p, b.lo) for b in brackets if b.lo == b.hi],
+                                 "feature string, p double, value double")
+    open_ones = [(i, *b) for i, b in enumerate(brackets) if b.lo < b.hi]
+    if open_ones:
+        table = spark.createDataFrame(
+            open_ones, "target int, feature string, p double, n long, lo double, hi double, rank long")
+        counts = (_long_values(df, sorted({b[1] for b in open_ones}))
+                  .join(F.broadcast(table.select("target", "feature", "lo", "hi")), "feature")
+                  .where("value between lo and hi")
+                  .groupBy("target", "value").agg(F.count(F.lit(1)).alias("cnt")))
+        ranked = running_totals(counts, "target", "value", ["cnt"], block_rows=block_rows)
+        tied = tied.union(ranked.join(F.broadcast(table), "target")
+                          .where("cum_cnt >= rank and cum_cnt - cnt < rank").select("feature", "p", "value"))
+    n_of = {b.feature: b.n for b in brackets}
+    targets = spark.createDataFrame([(c, p, n_of.get(c, 0)) for c in cols for p in probs],
+                                    "feature string, p double, n long")
+    return targets.join(tied, ["feature", "p"], "left").select("feature", "p", "n", "value")
 
 
 def quartile_table(

@@ -85,6 +85,17 @@ def _fingerprint(spark: SparkSession, tables_dir: str, tables: Sequence[str]) ->
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when the job that wrote the table at ``path`` finished."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return False
+
+
 class Workspace:
     """Folder of written tables and models derived from some tables of an input folder.
 
@@ -112,14 +123,7 @@ class Workspace:
         """True when a committed output is there: a table whose write job finished
         (Spark's ``_SUCCESS``) or a model marked by :meth:`commit` after its save."""
         path = self.path(*parts)
-        for marker in (f"{path}/_SUCCESS", f"{path}/_committed/_SUCCESS"):
-            try:
-                self.spark.read.text(marker)
-                return True
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        return False
+        return committed(self.spark, path) or committed(self.spark, f"{path}/_committed")
 
     def commit(self, *parts: str) -> None:
         """Mark a saved model complete. A model save writes metadata before its stages,

@@ -9,7 +9,8 @@ joins each line to its file's header, which has one row per file.
 
 Bad lines are never dropped silently: a line with an unclosed quote or a field count
 different from its header goes to quarantine as ``field_count``, a line with a cell that
-is not a number (or not whole in an integer column) as ``bad_value``.
+is not a number (or not whole in an integer column) as ``bad_value``, and every line of a
+file that came without its header line as ``no_header``.
 """
 
 from __future__ import annotations
@@ -136,7 +137,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its parsed columns and a ``reason``:
-    ``ok``, ``field_count`` or ``bad_value``. Columns: file_name, line_no, line (raw),
+    ``ok``, ``no_header``, ``field_count`` or ``bad_value``. Columns: file_name, line_no, line (raw),
     reason, then the typed survey columns."""
     headers = file_headers(lines).select(
         "file_name",
@@ -146,26 +147,28 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
     data = spread(lines.filter(F.col("line_no") > 1))
     data = data.withColumn("_clean", clean_line(F.col("line"))).filter(F.col("_clean") != "")
-    joined = data.join(size_checked_broadcast(headers, MAX_BROADCAST_FILES), "file_name")
+    joined = data.join(size_checked_broadcast(headers, MAX_BROADCAST_FILES), "file_name", "left")
     # Small projections instead of one large one: clean every field once, pick each
     # survey column's cell by header position, then classify and cast the cells.
     joined = joined.withColumn(
         "_cells", F.transform(split_fields(F.col("_clean")), lambda f: _unquote(F.trim(f))))
     field_count_bad = unclosed_quote(F.col("_clean")) | (F.size("_cells") != F.col("n_header"))
     picked = joined.select(
-        "file_name", "line_no", "line", field_count_bad.alias("_field_count_bad"),
+        "file_name", "line_no", "line", F.col("n_header").isNull().alias("_no_header"),
+        field_count_bad.alias("_field_count_bad"),
         *[F.when(F.col(f"_pos_{c}") > 0,
                  F.try_element_at("_cells", F.greatest(F.col(f"_pos_{c}"), F.lit(1))))
           .alias(f"_cell_{c}") for c in SURVEY_COLUMNS],
     )
     kinds, decimals, values = parse_stages({c: _TYPES.get(c, T.DoubleType())
                                             for c in SURVEY_COLUMNS})
-    keep = ["file_name", "line_no", "line", "_field_count_bad"]
+    keep = ["file_name", "line_no", "line", "_no_header", "_field_count_bad"]
     cells = [f"_cell_{c}" for c in SURVEY_COLUMNS]
     staged = picked.select(*keep, *cells, *[v.alias(k) for k, v in kinds.items()])
     staged = staged.select(*keep, *cells, *kinds, *[v.alias(k) for k, v in decimals.items()])
     staged = staged.select(*keep, *[v.alias(k) for k, v in values.items()])
-    reason = (F.when(F.col("_field_count_bad"), "field_count")
+    reason = (F.when(F.col("_no_header"), "no_header")
+              .when(F.col("_field_count_bad"), "field_count")
               .when(F.col("_bad"), "bad_value").otherwise("ok"))
     return staged.select("file_name", "line_no", "line", reason.alias("reason"), *SURVEY_COLUMNS)
 
@@ -255,20 +258,18 @@ def file_quality(lines: DataFrame) -> DataFrame:
     """Per delivered file: data lines, empty lines, ingested lines and quarantined lines
     by reason, to rank feeds by quality. Two per-file aggregates (partial-aggregated, so
     a huge file is one partial row per task) joined on file name."""
-    data = lines.filter(F.col("line_no") > 1)
-    sizes = data.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("n_data_lines"),
-        F.count_if(clean_line(F.col("line")) == "").alias("n_empty"))
+    is_data = F.col("line_no") > 1
+    sizes = lines.groupBy("file_name").agg(
+        F.min(F.when(is_data, F.col("received_at"))).alias("received_at"),
+        F.count_if(is_data).alias("n_data_lines"),
+        F.count_if(is_data & (clean_line(F.col("line")) == "")).alias("n_empty"))
+    counted = {"n_ingested": "ok", "n_no_header": "no_header", "n_field_count": "field_count",
+               "n_bad_value": "bad_value"}
     reasons = parsed_lines(lines).groupBy("file_name").agg(
-        F.count_if(F.col("reason") == "ok").alias("n_ingested"),
-        F.count_if(F.col("reason") == "field_count").alias("n_field_count"),
-        F.count_if(F.col("reason") == "bad_value").alias("n_bad_value"))
-    heads = file_headers(lines).select("file_name")
-    return heads.join(sizes, "file_name", "left").join(reasons, "file_name", "left").select(
+        *[F.count_if(F.col("reason") == reason).alias(c) for c, reason in counted.items()])
+    return sizes.join(reasons, "file_name", "left").select(
         "file_name", "received_at",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-          for c in ("n_data_lines", "n_empty", "n_ingested", "n_field_count", "n_bad_value")])
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_data_lines", "n_empty", *counted)])
 
 
 def ingest_profile(rows: DataFrame) -> DataFrame:

@@ -12,17 +12,20 @@ landing folder is drained (``availableNow``), which is how a scheduled job runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tractml.functions.columns import is_missing
 from tractml.operators.curate import READING_KEY, READING_PRECEDENCE, curate_readings
 from tractml.plans.scoring import first_requests, flatten_features, score_rows
 from tractml.schemas import LABEL, RAW_FEATURES, SCORE_REQUESTS, SURVEY_LINES, TRACT_READINGS
+from tractml.session import committed
 from tractml.sources.survey import (
     INGEST_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -32,6 +35,7 @@ from tractml.sources.survey import (
 )
 
 EPOCH = "epoch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _source(spark: SparkSession, landing_dir: str, schema, max_files: int) -> DataFrame:
@@ -55,6 +59,21 @@ def run_to_end(query_factory: Callable[..., StreamingQuery], *args, **kwargs) ->
         raise query.exception()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, on the executors' disks, so that
+    it may outgrow their memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
@@ -100,35 +119,57 @@ def read_quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 # ---- readings upsert ------------------------------------------------------------------
 
-def start_readings_upsert(spark: SparkSession, landing_dir: str, changes_dir: str,
-                          checkpoint_dir: str, max_files: int = 1, available_now: bool = False,
-                          interval: str = "1 minute") -> StreamingQuery:
+def start_readings_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
+                          checkpoint_dir: str, max_files: int = 1, compact_every: int = 50,
+                          available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep the current reading of every (tract_id, survey_year) as loads arrive.
 
-    The state store holds the winning reading per key; each micro-batch emits the keys
-    it touched with their current winner to the change log. Re-deliveries and replays
-    do not change a winner, and late corrections win by revision whenever they load.
+    Each micro-batch is reduced to its winning readings, which are appended as changes.
+    The rule for winners is associative, so no state is kept: re-deliveries and replays do
+    not change a winner, and late corrections win by revision whenever they load. Every
+    ``compact_every`` epochs the table is written whole, so that reading it costs one
+    version and the changes since. Older versions and changes are never read again and
+    can be expired by age.
     """
     readings = _source(spark, landing_dir, TRACT_READINGS, max_files)
-    others = [c for c in TRACT_READINGS.fieldNames() if c not in READING_PRECEDENCE]
-    winner = readings.groupBy(*READING_KEY).agg(
-        F.max(F.struct(*READING_PRECEDENCE, *[c for c in others if c not in READING_KEY]))
-        .alias("w"))
-    flat = winner.select(*[F.col(f"w.{c}").alias(c) if c not in READING_KEY else F.col(c)
-                           for c in TRACT_READINGS.fieldNames()])
-    writer = (flat.writeStream.outputMode("update").foreachBatch(_epoch_writer(changes_dir))
-              .option("checkpointLocation", checkpoint_dir))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        curate_readings(batch).write.mode("overwrite").parquet(f"{table_dir}/kind=change/{EPOCH}={epoch_id}")
+        if epoch_id and epoch_id % compact_every == 0:
+            current_readings(spark, table_dir, epoch_id).write.mode("overwrite").parquet(
+                f"{table_dir}/kind=version/{EPOCH}={epoch_id}")
+
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def current_readings(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The upserted table: the newest change of every key (compaction on read, by the
-    same rule as batch curation)."""
-    return curate_readings(read_epochs(spark, changes_dir, TRACT_READINGS))
+def current_readings(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The upserted table: its newest finished version (older than the epoch ``before``, if
+    given) merged with all changes since."""
+    schema = T.StructType([*TRACT_READINGS.fields, T.StructField("kind", T.StringType()),
+                           T.StructField(EPOCH, T.LongType())])
+    rows = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    versions = rows.where("kind = 'version'").select(EPOCH).distinct().orderBy(F.desc(EPOCH)).collect()
+    newest = next((v[EPOCH] for v in versions if (before is None or v[EPOCH] < before)
+                   and committed(spark, f"{table_dir}/kind=version/{EPOCH}={v[EPOCH]}")), -1)
+    kept = rows.where((F.col("kind") == "change") & (F.col(EPOCH) > newest)
+                      | (F.col("kind") == "version") & (F.col(EPOCH) == newest))
+    return curate_readings(kept.select(*TRACT_READINGS.fieldNames()))
 
 
 # ---- request scoring ------------------------------------------------------------------
 
+def _unseen_requests(batch: DataFrame, epoch_id: int, seen_dir: str) -> DataFrame:
+    """The earliest delivery of each request in a micro-batch, without the requests that an
+    earlier epoch wrote to ``seen_dir``."""
+    first = first_requests(batch)
+    if not epoch_id:
+        return first
+    seen = (batch.sparkSession.read.schema(f"request_id long, {EPOCH} long").parquet(seen_dir)
+            .where(F.col(EPOCH) < epoch_id).select("request_id"))
+    return first.join(seen, "request_id", "left_anti")
+
+
 def start_request_scoring(spark: SparkSession, unit: PipelineModel, landing_dir: str,
                           out_dir: str, checkpoint_dir: str, max_files: int = 1,
                           available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
@@ -141,11 +182,7 @@ def start_request_scoring(spark: SparkSession, unit: PipelineModel, landing_dir:
     requests = _source(spark, landing_dir, SCORE_REQUESTS, max_files)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        first = first_requests(batch)
-        if epoch_id:
-            done = (spark.read.schema(f"request_id long, {EPOCH} long").parquet(out_dir)
-                    .where(F.col(EPOCH) < epoch_id).select("request_id"))
-            first = first.join(done, "request_id", "left_anti")
+        first = _unseen_requests(batch, epoch_id, out_dir)
         score_rows(unit, flatten_features(first)).select(
             "request_id", "tract_id", "status", "prediction").write.mode("overwrite").parquet(
             f"{out_dir}/{EPOCH}={epoch_id}")
@@ -156,21 +193,17 @@ def start_request_scoring(spark: SparkSession, unit: PipelineModel, landing_dir:
 
 def start_request_drift(spark: SparkSession, engineer, fences, landing_dir: str, out_dir: str,
                         checkpoint_dir: str, feature_cols, max_files: int = 1,
-                        redelivery_window: str = "1 hour", available_now: bool = False,
-                        interval: str = "1 minute") -> StreamingQuery:
+                        available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Daily drift of incoming requests against the train fences, kept current.
 
-    Requests are deduplicated as in scoring, engineered with the saved interaction
-    stage, and aggregated per day of arrival (``window`` over received_at): count, mean
-    and sample std of each feature and the share of values outside its train fences.
-    Each epoch writes the days it updated; :func:`current_windows` keeps the newest.
+    Requests count once, as in scoring, however late they come, and pass the saved
+    interaction stage. Each epoch writes what it adds to each day of arrival: for each
+    feature the count, mean and squared deviations, and the values outside its train
+    fences. :func:`daily_drift` adds these up.
     """
     requests = _source(spark, landing_dir, SCORE_REQUESTS, max_files)
-    first = requests.withWatermark("received_at", redelivery_window) \
-        .dropDuplicatesWithinWatermark(["request_id"]).filter(F.col("features").isNotNull())
-    rows = engineer.transform(flatten_features(first))
     bounds = {c: (lo, up) for c, _, _, lo, up in fences}
-    aggs = []
+    aggs, parts = [], []
     for i, c in enumerate(feature_cols):
         v = F.col(c)
         ok = F.when(v.isNotNull() & ~F.isnan(v), v)
@@ -179,33 +212,37 @@ def start_request_drift(spark: SparkSession, engineer, fences, landing_dir: str,
         if lo is not None and up is not None:
             outside = outside | (v < F.lit(lo)) | (v > F.lit(up))
         aggs += [F.count(ok).alias(f"n{i}"), F.avg(ok).alias(f"m{i}"),
-                 F.stddev_samp(ok).alias(f"s{i}"), F.count(v).alias(f"nn{i}"),
+                 (F.var_pop(ok) * F.count(ok)).alias(f"d{i}"), F.count(v).alias(f"p{i}"),
                  F.count_if(v.isNotNull() & outside).alias(f"o{i}")]
-    daily = rows.groupBy(F.window("received_at", "1 day").alias("w")).agg(*aggs)
+        parts.append(f"'{c}', n{i}, m{i}, d{i}, p{i}, o{i}")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parts = ", ".join(
-            f"'{c}', n{i}, m{i}, CASE WHEN n{i} >= 2 THEN s{i} END, "
-            f"CASE WHEN nn{i} > 0 THEN o{i} / nn{i} END" for i, c in enumerate(feature_cols))
-        snap = batch.select(
-            F.to_date("w.start").alias("day"),
-            F.expr(f"stack({len(feature_cols)}, {parts}) as (feature, n, mean, std, share_outside)"))
-        snap.select("day", "feature", F.col("n").cast("long"), "mean", "std",
-                    F.col("share_outside").cast("double")).write.mode("overwrite").parquet(
-            f"{out_dir}/{EPOCH}={epoch_id}")
+        first = _unseen_requests(batch, epoch_id, f"{out_dir}/seen").persist()
+        try:
+            first.select("request_id").write.mode("overwrite").parquet(f"{out_dir}/seen/{EPOCH}={epoch_id}")
+            rows = engineer.transform(flatten_features(first.where("features is not null")))
+            rows.groupBy(F.to_date("received_at").alias("day")).agg(*aggs).select("day", F.expr(
+                f"stack({len(parts)}, {', '.join(parts)}) as (feature, n, mean, deviation, n_present, n_outside)")
+            ).write.mode("overwrite").parquet(f"{out_dir}/days/{EPOCH}={epoch_id}")
+        finally:
+            first.unpersist()
 
-    writer = (daily.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def current_windows(spark: SparkSession, out_dir: str, keys) -> DataFrame:
-    """Newest version of every window row written by an update-mode job."""
-    from pyspark.sql import Window
-
-    rows = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", EPOCH)
+def daily_drift(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per day of arrival and feature: ``n, mean, std`` and ``share_outside`` of all epochs
+    written so far by :func:`start_request_drift`."""
+    of_day = Window.partitionBy("day", "feature")
+    parts = spark.read.parquet(f"{out_dir}/days").withColumn(
+        "whole_mean", F.try_divide(F.sum(F.col("n") * F.col("mean")).over(of_day), F.sum("n").over(of_day)))
+    between = F.col("n") * (F.col("mean") - F.col("whole_mean")) ** 2
+    n = F.sum("n")
+    return parts.groupBy("day", "feature").agg(
+        n.alias("n"), F.first("whole_mean").alias("mean"),
+        F.when(n >= 2, F.sqrt(F.sum(F.col("deviation") + between) / (n - 1))).alias("std"),
+        F.try_divide(F.sum("n_outside"), F.sum("n_present")).alias("share_outside"))
 
 
 # ---- running profiles ------------------------------------------------------------------
@@ -239,7 +276,7 @@ def start_feature_moments(spark: SparkSession, landing_dir: str, out_dir: str,
     readings (a re-delivered reading_id counts once).
 
     Without ``dedup_horizon`` every seen reading_id stays in the (distributed) state
-    store, so the result is exact whatever the arrival order. With a horizon such as
+    store on disk, so the result is exact whatever the arrival order. With a horizon such as
     ``"7 days"``, ids older than the loaded_at watermark are forgotten, which bounds the
     state for feeds that deliver in load order.
     """
@@ -267,7 +304,8 @@ def start_feature_moments(spark: SparkSession, landing_dir: str, out_dir: str,
 
     writer = (moments.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now, interval).start()
+    with _state_on_disk(spark):
+        return _trigger(writer, available_now, interval).start()
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
