@@ -200,6 +200,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 
 def first_of_each_component(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that link, directly or through others, to a smaller doc_id."""
-    kept = similar_documents(docs, n, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without those that link, directly or through others, to a smaller doc_id.
+
+    Of rows that repeat both doc_id and text, one stays. Rows without a doc_id all stay.
+    """
+    later = similar_documents(docs, n, percent).where("doc_id > component_id").select("doc_id")
+    first = docs.join(later, "doc_id", "left_anti")
+    again = staged(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                   "repeated-ids")
+    if again.isEmpty():
+        return first
+    return first.join(again, "doc_id", "left_anti").union(
+        first.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -178,13 +178,15 @@ def pseudonymized(text: str, permute: Permutation, back: bool = False) -> tuple[
     if not ANY.search(text):
         return text, []
     found: list[tuple[int, int, str, str]] = []
+    taken = bytearray(len(text))  # 1 for each character that is replaced
     for kind, (pattern, pseudonym) in KINDS.items():
         if kind == "mail" and "@" not in text:
             continue
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b, _, _ in found):
+            if taken.find(1, m.start(), m.end()) < 0:
                 if (new := pseudonym(m, permute, back)) is not None:
                     found.append((m.start(), m.end(), kind, new))
+                    taken[m.start():m.end()] = b"\1" * (m.end() - m.start())
     found.sort()
     parts, at = [], 0
     for start, end, _, new in found:

@@ -59,7 +59,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = table(spark, tables_dir, "documents")
     words = described(docs)
     changed = without_repeats(docs, words).select(
-        "doc_id", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
+        "doc_id", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").alias("n_factors")).dropDuplicates(["doc_id"])
     return words.select("doc_id", "n_words", "digest").join(changed, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("kept_sha256", "digest").alias("kept_sha256"), "n_factors")

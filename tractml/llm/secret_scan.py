@@ -78,17 +78,22 @@ def secrets_in(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
     if ":" in text or "=" in text:
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if long_runs:
+        known = bytearray(len(text))  # 1 for each character of a secret of a known format
+        for start, end, _ in found:
+            known[start:end] = b"\1" * (end - start)
         for run in CANDIDATE.finditer(text):
             if len(run[0]) < WINDOW:
                 continue
             at = run.start()
-            found += [(at + m.start(), at + m.end(), "access") for m in ACCESS.finditer(run[0]) if len(m[0]) >= 20]
-            found += [(at + m.start(), at + m.end(), "hex") for m in HEX.finditer(run[0]) if len(m[0]) >= 24]
+            for kind, pattern, least in (("access", ACCESS, 20), ("hex", HEX, 24)):
+                for m in pattern.finditer(run[0]):
+                    if len(m[0]) >= least:
+                        found.append((at + m.start(), at + m.end(), kind))
+                        known[at + m.start():at + m.end()] = b"\1" * len(m[0])
             kind = character_class(run[0])
             if kind and not any(p.fullmatch(run[0]) for p in ALLOWED):
-                known = list(found)
                 found += [(at + a, at + b, "entropy") for a, b in random_looking(run[0], LEAST_ENTROPY[kind])
-                          if not any(s < at + b and at + a < e for s, e, _ in known)]
+                          if known.find(1, at + a, at + b) < 0]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 

@@ -40,10 +40,12 @@ def factors(starts: np.ndarray, docs: np.ndarray, places: np.ndarray, window: in
 
     Given are the starts of its windows that occur in the reference, in order, and where.
     A factor goes on while the next window continues in the same block. Text between
-    factors is new.
+    factors is new. Repeated starts count once.
     """
     if not len(starts):
         return []
+    once = np.append(True, starts[1:] != starts[:-1])
+    starts, docs, places = starts[once], docs[once], places[once]
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (np.diff(starts) != 1) | (np.diff(places) != 1) | (docs[1:] != docs[:-1])
     first = np.flatnonzero(new)
@@ -86,7 +88,8 @@ def without_repeats(docs: DataFrame, described: DataFrame, window: int = 13) ->
     n_removed, kept, factors) for documents that lose at least one word: ``kept`` has the
     other words, joined by one space; ``factors`` lists the repeated passages (start,
     words, source, source_start), counted in words. It is null for a document that has the
-    same words as an earlier one. Null, empty and shorter texts lose nothing.
+    same words as an earlier one. Null, empty and shorter texts lose nothing. Rows that are
+    repeated whole give repeated results; they do not count as earlier than each other.
     ``described`` is the result of :func:`described` for the same documents and window.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()

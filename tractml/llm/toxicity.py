@@ -119,13 +119,19 @@ class Model(NamedTuple):
 
 
 def train(texts: list[np.ndarray], languages: list[int], labels: np.ndarray, seed: int = 7) -> Model:
-    """Fit the classifier by Adagrad on four fifths of the texts, thresholds on the rest."""
+    """Fit the classifier by Adagrad on four fifths of the texts, thresholds on the rest.
+
+    Where one class is missing, nothing is learned and no text is taken for toxic.
+    """
     random = np.random.default_rng(seed)
     m = Model(random.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32),
               random.normal(0, 0.4, (SIZE, sum(WIDTHS) * FILTERS)).astype(np.float32),
               np.zeros(len(WIDTHS) * FILTERS, np.float32),
               np.append(random.normal(0, 0.3, len(WIDTHS) * FILTERS), 0).astype(np.float32),
               np.zeros(len(LANGUAGES)))
+    if not 0 < labels.sum() < len(labels):
+        m.weights[:-1], m.weights[-1] = 0, -1
+        return m
     past = [np.full(x.shape, 1e-2, np.float32) for x in m[:4]]
 
     def step(which: int, index, gradient: np.ndarray, rate: float) -> None:
@@ -185,7 +191,7 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sa
 
     At most ``sample`` texts of each class are used, chosen by a hash of their doc_id.
     Rows with a null label, and those for which ``usable`` is not true, are left out.
-    Without labels of both classes, every text scores alike.
+    Without labels of both classes, every text has the same score, below one half.
     """
     rows = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     if usable is not None:
