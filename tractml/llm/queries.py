@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractml.llm.decontaminate import contamination
+from tractml.llm.gray_index import near_copies
 from tractml.llm.html_text import extracted
 from tractml.llm.jaccard import similar_documents
 from tractml.llm.pieces import encoded
@@ -90,3 +91,9 @@ def documents_with_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document with its personal data replaced by pseudonyms."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_personal_data(docs, key_of(spark)).withColumn("n_replaced", F.size("replaced").cast("long"))
+
+
+def groups_of_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest doc_id of its near copies."""
+    found = near_copies(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
