@@ -8,6 +8,7 @@ element that holds the dense lines is the content region.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,7 +22,7 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text, and those that only do inside an article.
 DROPPED = frozenset(
-    "head script style noscript template svg math iframe object canvas form button select textarea dialog menu nav "
+    "head script style noscript template svg math iframe object canvas button select textarea dialog menu nav "
     "footer aside".split())
 PAGE_PARTS = frozenset(["header"])
 #: Words in class, id or role that mark such parts in other elements.
@@ -30,6 +31,10 @@ MARKS = frozenset(
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe complementary contentinfo alert".split())
 ARTICLE = frozenset(["article", "main"])
+#: Words that mark nothing inside an article if they stand in the id of one of these
+#: elements: ids of headings and sections name their subject. Comments stay out.
+NAMED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+COMMENTS = frozenset("comment comments disqus".split())
 #: Elements that can be a content region.
 REGIONS = ARTICLE | frozenset("body div section td center html".split())
 #: An end tag closes open elements up to its own, but not beyond one of these.
@@ -42,18 +47,16 @@ SPACES = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "depth", "in_article")
+    __slots__ = ("tag", "parent", "dropped", "depth", "in_article", "block", "form", "weight", "kept")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.depth = parent.depth + 1 if parent else 0
         self.in_article = tag in ARTICLE or bool(parent and parent.in_article)
-
-    def within(self, other: _Element) -> bool:
-        at = self
-        while at.depth > other.depth:
-            at = at.parent
-        return at is other
+        self.block = parent.block if parent and tag in INLINE else self
+        # The outermost form around it, and characters of text in it.
+        self.form = parent.form if parent and parent.form else self if tag == "form" else None
+        self.weight, self.kept = 0, False
 
 
 class _Lines(HTMLParser):
@@ -62,20 +65,25 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = _Element("html", None, False)
+        self.elements = [self.open]
+        self.n_open = Counter({"html": 1})
         self.lines: list[tuple[str, _Element, int]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := SPACES.sub(" ", "".join(self.parts)).strip():
-            self.lines.append((text, self._block(), self.tags))
+            self.lines.append((text, self.open.block, self.tags))
         self.parts, self.tags = [], 0
 
-    def _block(self) -> _Element:
-        at = self.open
-        while at.tag in INLINE and at.parent:
-            at = at.parent
-        return at
+    def _marked(self, tag: str, name: str, value: str) -> bool:
+        """Whether a class, id or role names a part of the page other than its text."""
+        words = MARKS.intersection(re.split(r"[^a-z]+", value.lower()))
+        if self.open.in_article:
+            words -= PAGE_PARTS
+            if name == "id" and tag in NAMED:
+                words &= COMMENTS
+        return bool(words)
 
     def handle_starttag(self, tag, attrs) -> None:
         if tag == "br":
@@ -90,22 +98,32 @@ class _Lines(HTMLParser):
         if not dropped and attrs and tag not in ("html", "body") and tag not in ARTICLE:
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
-                    dropped |= not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+                    dropped |= self._marked(tag, name, value)
                 dropped |= name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "")
         self.open = _Element(tag, self.open, dropped)
+        self.elements.append(self.open)
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
+    def _leave(self, element: _Element) -> None:
+        """End an open element and all those in it."""
+        while self.open is not element.parent:
+            self.n_open[self.open.tag] -= 1
+            self.open = self.open.parent
+
     def _close(self, tags) -> None:
         """End the nearest open element of these tags in the current scope, if any."""
+        if not any(self.n_open[t] for t in tags):
+            return
         at = self.open
         while at.parent and at.tag not in tags:
             if at.tag in SCOPES:
                 return
             at = at.parent
         if at.parent:
-            self.open = at.parent
+            self._leave(at)
 
     def handle_endtag(self, tag) -> None:
         if tag == "br":
@@ -114,13 +132,15 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
+        if not self.n_open[tag]:
+            return
         at = self.open
         while at.parent and at.tag != tag:
             if at.tag in SCOPES and tag not in SCOPES:
                 return  # a stray end tag inside another block
             at = at.parent
         if at.parent:
-            self.open = at.parent
+            self._leave(at)
 
     def handle_data(self, data) -> None:
         if not self.open.dropped:
@@ -138,31 +158,34 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    # A form is left out, unless most of the page is in it.
+    in_forms = Counter()
+    for text, element, _ in page.lines:
+        in_forms[element.form] += len(text)
+    most = in_forms.total() / 2
+    lines = [x for x in page.lines if not x[1].form or in_forms[x[1].form] > most]
     if not lines:
         return ""
-    # Density of each line over its neighbours; the dense cluster lies above the mean.
+    # Density of each line over its neighbours. Prose of any length has at least a quarter of
+    # the greatest density; lists of links and the like have far less. Titles belong to it.
     ratio = np.array([len(text) / max(tags, 1) for text, _, tags in lines])
     weight = np.convolve(np.ones(len(ratio)), SMOOTHING)[2:-2]
     smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
-    weights: dict[int, float] = {}
-    held: dict[int, _Element] = {}
-    total = 0.0
-    for (text, element, _), dense in zip(lines, smooth >= smooth.mean()):
-        if dense:
-            total += len(text)
-            while element:
-                weights[id(element)] = weights.get(id(element), 0.0) + len(text)
-                held[id(element)] = element
-                element = element.parent
-    # The innermost element with most of the dense text, and the article around it, if any.
-    region = max((e for k, e in held.items() if e.tag in REGIONS and weights[k] > total / 2), key=lambda e: e.depth)
-    at = region
-    while at:
-        if at.tag in ARTICLE:
-            region = at
-        at = at.parent
-    return " ".join(text for text, element, _ in lines if element.within(region))
+    for (text, element, _), dense in zip(lines, smooth >= np.minimum(smooth.mean(), smooth.max() / 4)):
+        element.weight += len(text) if dense or element.tag == "h1" else 0
+    for element in reversed(page.elements[1:]):
+        element.parent.weight += element.weight
+    # The region is every outermost article with dense text, if most of it is in articles;
+    # otherwise the innermost element that holds all of it.
+    total = page.elements[0].weight
+    articles = [e for e in page.elements if e.tag in ARTICLE and e.weight and not (e.parent and e.parent.in_article)]
+    if sum(e.weight for e in articles) <= total / 2:
+        articles = [max((e for e in page.elements if e.tag in REGIONS and e.weight == total), key=lambda e: e.depth)]
+    for element in articles:
+        element.kept = True
+    for element in page.elements[1:]:
+        element.kept |= element.parent.kept
+    return " ".join(text for text, element, _ in lines if element.kept)
 
 
 def extracted(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -26,12 +26,9 @@ _IN_CANDIDATE = np.array([bool(re.match(r"[A-Za-z0-9+/_=-]", chr(b))) if b < 128
 WINDOW = 20
 #: Least entropy of a window in bits per character, by the characters a candidate is made of.
 LEAST_ENTROPY = {"digits and a-f": 3.0, "letters and digits": 3.7, "base64": 3.9}
-#: Harmless strings that look random: UUIDs, runs in alphabetic order, paths of plain words.
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"(?i).*(abcdefgh|01234567|qwertyui).*"),
-    re.compile(r"[/_-]?([A-Za-z]{1,15}[/_-])*[A-Za-z]{1,15}[/_-]?"),
-)
+#: Harmless strings that look random: UUIDs, and runs in the order of the alphabet or keyboard.
+UUID = re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])")
+ORDERED = re.compile(r"(?i)abcdefgh|01234567|qwertyui")
 
 
 def character_class(text: str) -> str | None:
@@ -46,28 +43,45 @@ def character_class(text: str) -> str | None:
 def random_looking(text: str, least: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
     """Spans whose windows of ``window`` characters have at least ``least`` bits of entropy.
 
-    The window moves by one character; only the counts of the characters that enter and
-    leave it change. Windows that overlap or touch make one span.
+    The window moves by one character; only the counts of the characters that leave and
+    enter it change. Windows that hold a whole harmless run don't count. Those that overlap
+    or touch make one span.
     """
     term = [0.0] + [n * log2(n) for n in range(1, window + 1)]
+    harmless = [m.span() for m in ORDERED.finditer(text)][::-1]
     counts: dict[str, int] = {}
     total, begin, end = 0.0, -1, -1
     for i, c in enumerate(text):
+        first = i - window + 1
+        if first > 0:
+            n = counts[text[first - 1]] = counts[text[first - 1]] - 1
+            total += term[n] - term[n + 1]
         n = counts[c] = counts.get(c, 0) + 1
         total += term[n] - term[n - 1]
-        if i >= window:
-            n = counts[text[i - window]] = counts[text[i - window]] - 1
-            total += term[n] - term[n + 1]
-        if i >= window - 1 and log2(window) - total / window >= least - 1e-9:
-            if i - window + 1 > end:
+        while harmless and harmless[-1][0] < first:
+            harmless.pop()
+        if first >= 0 and log2(window) - total / window >= least - 1e-9 and not (harmless and harmless[-1][1] <= i + 1):
+            if first > end:
                 if end >= 0:
                     yield begin, end
-                begin = i - window + 1
+                begin = first
             end = i + 1
     if end >= 0:
         yield begin, end
 
 
+def _unknown(known: bytearray, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of a span without known characters that are long enough for a window."""
+    while start < end:
+        stop = known.find(1, start, end)
+        stop = end if stop < 0 else stop
+        if stop - start >= WINDOW:
+            yield start, stop
+        start = known.find(0, stop, end) if stop < end else end
+        if start < 0:
+            return
+
+
 def secrets_in(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret in a text, by start and then kind.
 
@@ -78,9 +92,13 @@ def secrets_in(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
     if ":" in text or "=" in text:
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if long_runs:
-        known = bytearray(len(text))  # 1 for each character of a secret of a known format
-        for start, end, _ in found:
+        known = bytearray(len(text))  # 1 for each character of a known format or a UUID
+
+        def mark(start: int, end: int) -> None:
             known[start:end] = b"\1" * (end - start)
+
+        for start, end, _ in found:
+            mark(start, end)
         for run in CANDIDATE.finditer(text):
             if len(run[0]) < WINDOW:
                 continue
@@ -89,11 +107,13 @@ def secrets_in(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
                 for m in pattern.finditer(run[0]):
                     if len(m[0]) >= least:
                         found.append((at + m.start(), at + m.end(), kind))
-                        known[at + m.start():at + m.end()] = b"\1" * len(m[0])
-            kind = character_class(run[0])
-            if kind and not any(p.fullmatch(run[0]) for p in ALLOWED):
-                found += [(at + a, at + b, "entropy") for a, b in random_looking(run[0], LEAST_ENTROPY[kind])
-                          if known.find(1, at + a, at + b) < 0]
+                        mark(*found[-1][:2])
+            for m in UUID.finditer(run[0]):
+                mark(at + m.start(), at + m.end())
+            for start, end in _unknown(known, *run.span()):
+                part = text[start:end]
+                if kind := character_class(part):
+                    found += [(start + a, start + b, "entropy") for a, b in random_looking(part, LEAST_ENTROPY[kind])]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
@@ -121,7 +141,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text; other columns are ignored. Positions count code points,
     ends are exclusive. Kinds: ``assign`` (a named value such as ``token = ...``),
     ``access`` (access key ids), ``hex`` (long hexadecimal strings) and ``entropy`` (other
-    random-looking strings outside those). Null and empty texts have an empty list.
+    random-looking strings; what touches a known secret is looked at by itself). Null and
+    empty texts have an empty list.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -217,17 +217,15 @@ def _for_training(batches):
 def scored(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
     """``docs`` with the toxicity of each whole text, 0 to 1, in ``column``.
 
-    Only ``text`` is read. Null and empty texts get the score of a text without words.
+    Only ``text`` is sent to Python, and only scores come back. Null and empty texts get the score of a text without words.
     Every other column stays as it is; one named ``column`` is overwritten.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != column]
-    at = kept.index("text")
 
-    def score(batches):
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        for batch in batches:
-            scores = [model.score(*x) for x in features_of(batch.column(at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*kept, column])
+        for batch in texts:
+            yield pa.array([model.score(*x) for x in features_of(batch)], pa.float64())
 
-    return docs.select(*kept).mapInArrow(score, docs.select(*kept).schema.add(column, "double"))
+    return docs.withColumn(column, score("text"))
