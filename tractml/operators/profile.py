@@ -52,20 +52,20 @@ def _edges(start: float, stop: float, n_bins: int) -> list[float]:
     return [i * step + start for i in range(n_bins)] + [stop]
 
 
-def _bin_of(value, start: float, stop: float, n_bins: int, edges: list[float]):
-    """Bin index of a finite value: from its scaled offset, corrected by one bin against
-    the edges (bins closed on the left, the last also on the right)."""
-    step = (stop - start) / n_bins
+def _bin_of():
+    """Bin index of ``value`` in the range ``start``, ``stop``, ``step``, ``bins``: from its
+    scaled offset, corrected by one bin against the edges (bins closed on the left, the last
+    also on the right)."""
+    value, start, stop, step, bins = map(F.col, ("value", "start", "stop", "step", "bins"))
 
     def edge(i):
         # The same arithmetic as _edges, evaluated per row.
-        return F.when(i >= n_bins, F.lit(edges[-1])).otherwise(
-            i.cast("double") * F.lit(step) + F.lit(start))
+        return F.when(i >= bins, stop).otherwise(i.cast("double") * step + start)
 
-    scaled = F.floor((value - F.lit(start)) * F.lit(n_bins / (stop - start))).cast("int")
-    b0 = F.least(F.greatest(scaled, F.lit(0)), F.lit(n_bins - 1))
+    scaled = F.floor((value - start) * F.col("scale")).cast("int")
+    b0 = F.least(F.greatest(scaled, F.lit(0)), bins - 1)
     b1 = F.when(value < edge(b0), b0 - 1).otherwise(b0)
-    return F.when((value >= edge(b1 + 1)) & (b1 != n_bins - 1), b1 + 1).otherwise(b1)
+    return F.when((value >= edge(b1 + 1)) & (b1 != bins - 1), b1 + 1).otherwise(b1)
 
 
 def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
@@ -77,8 +77,8 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     ``[x - 0.5, x + 0.5]``; a column without finite values yields no rows.
 
     Edges follow NumPy's ``histogram``. Two scans: one aggregate finds every column's
-    range (one row, so the ranges become literals), one counts values per bin with
-    partial aggregation before the shuffle. The table of empty bins is built from the
+    range, one turns columns into (column, value) rows, joins the small table of ranges and
+    counts values per bin with partial aggregation before the shuffle. The table of empty bins is built from the
     ranges; its size is the total bin count, independent of the data.
     """
     spark = df.sparkSession
@@ -100,14 +100,13 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         "column_name string, bin int, lo double, hi double")
     if not ranges:
         return skeleton.withColumn("n", F.lit(0).cast("long"))
-    binned = df.select(*[
-        F.when(_is_finite(values[c]), _bin_of(values[c], start, stop, n, e)).alias(f"_b{i}")
-        for i, (c, (start, stop, n, e)) in enumerate(ranges.items())
-    ])
-    long = binned.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("bin"))
-        for i, c in enumerate(ranges)
-    ])).alias("_kv")).select("_kv.column_name", "_kv.bin").filter(F.col("bin").isNotNull())
+    table = F.broadcast(spark.createDataFrame(  # one row for each column
+        [(c, start, stop, (stop - start) / n, n / (stop - start), n) for c, (start, stop, n, _) in ranges.items()],
+        "column_name string, start double, stop double, step double, scale double, bins int"))
+    long = (df.select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), values[c].alias("value")) for c in ranges))).alias("_kv"))
+        .select("_kv.*").where(_is_finite(F.col("value"))).join(table, "column_name")
+        .select("column_name", _bin_of().alias("bin")))
     counts = long.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     return skeleton.join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("long").alias("n"))

@@ -1,8 +1,11 @@
-"""Experiments with the price model: other features, later years, boosted trees."""
+"""Experiments with the price model: other features, other periods, boosted trees."""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
 from multiprocessing.pool import ThreadPool
+from operator import add
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractml.operators.evaluation import metrics_by_split
 from tractml.operators.features import InteractionFeatures, complete_rows
+from tractml.operators.gram import sums_by
 from tractml.operators.models import FEATURES, PREDICTION, assembler, linear_regression
 from tractml.operators.outliers import IQRFences
 from tractml.operators.scaling import ZScoreScaler
@@ -21,6 +25,8 @@ from tractml.schemas import ENGINEERED_FEATURES, INTERACTIONS, LABEL, RAW_FEATUR
 
 PRODUCTS = [name for name, _, _ in INTERACTIONS]
 FEATURE_SETS = {"raw": RAW_FEATURES, "engineered": ENGINEERED_FEATURES, "all": [*RAW_FEATURES, *PRODUCTS]}
+#: Months that a monthly refit looks back on, and the least rows it needs.
+WINDOW_MONTHS, LEAST_ROWS = 12, 30
 #: Years whose models are fitted at the same time.
 CONCURRENT_YEARS = 4
 
@@ -99,3 +105,24 @@ def boosted_trees_by_round(spark: SparkSession, tables_dir: str, rounds: int = 1
                               "n_trees int, train_rmse double, val_rmse double, is_best boolean").coalesce(
             1).write.mode("overwrite").parquet(job.ws.path(*out))
     return spark.read.parquet(job.ws.path(*out))
+
+
+def price_drivers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the linear model refitted every month on the last twelve months.
+
+    Fences and moments are those of all train rows, so that months compare. The rows are
+    scanned once, for the sums of each month; a fit adds up twelve of them.
+    """
+    rows = HousingJob(spark, tables_dir).model_rows()
+    prepared = price_unit().getStages()[:3]
+    rows = Pipeline(stages=prepared).fit(rows.where("split = 'train'")).transform(rows)
+    month = F.year("recorded_at") * 12 + F.month("recorded_at") - 1
+    sums = sums_by(rows.withColumn("month", month), "month", ENGINEERED_FEATURES, LABEL)
+    found = []
+    for last in range(min(sums, default=0), max(sums, default=-1) + 1):
+        seen = [sums[m] for m in range(last - WINDOW_MONTHS + 1, last + 1) if m in sums]
+        if sum(s.n for s in seen) >= LEAST_ROWS:
+            total = reduce(add, seen)
+            found += [(date(last // 12, last % 12 + 1, 1), i, term, total.n, float(w)) for i, (term, w) in enumerate(
+                zip(["intercept", *ENGINEERED_FEATURES], total.weights))]
+    return spark.createDataFrame(found, "month date, position int, term string, n bigint, coefficient double")

@@ -1,4 +1,5 @@
-"""New loads of readings: merge them, and refit the price model when they pay off."""
+"""New loads of readings: merge them, keep their history and the fences current, and refit
+the price model when that pays off."""
 
 from __future__ import annotations
 
@@ -6,13 +7,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractml.operators.curate import READING_KEY, curate_readings, merge_readings
+from tractml.operators.curate import READING_KEY, READING_PRECEDENCE, curate_readings, merge_readings
 from tractml.operators.evaluation import metrics_by_split
 from tractml.operators.features import complete_rows
+from tractml.operators.history import periods
 from tractml.operators.models import PREDICTION
+from tractml.operators.sketches import fences_so_far, summarized
 from tractml.operators.split import keyed_split
 from tractml.plans.housing import KEY, HousingJob, price_unit
-from tractml.schemas import LABEL, RAW_FEATURES, TRACT_READINGS
+from tractml.schemas import ENGINEERED_FEATURES, LABEL, RAW_FEATURES, TRACT_READINGS
 from tractml.session import Workspace
 
 #: Readings loaded from this moment on are the newest load.
@@ -95,3 +98,36 @@ def unit_in_service(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved price model that won the last comparison."""
     role = retrain_and_promote_model(spark, tables_dir).where("in_service").first()["role"]
     return PipelineModel.load(HousingJob(spark, tables_dir).ws.path("service", role))
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the curated readings with the time in which it was current.
+
+    :func:`tractml.operators.history.current_at` rebuilds the curated table of any time from
+    it, and so the data that a past model was trained on.
+    """
+    job = HousingJob(spark, tables_dir)
+    readings = job.readings().select(*TRACT_READINGS.fieldNames())
+    return _written(job.ws, periods(readings, READING_KEY, READING_PRECEDENCE, "loaded_at"), "load", "history")
+
+
+def load_summaries(job: HousingJob, readings: DataFrame, name: str) -> DataFrame:
+    """Summaries of the train rows among ``readings`` for each month of loading, written
+    once as ``name``. Repeated deliveries count once, corrections beside what they correct."""
+    rows = complete_rows(readings.dropDuplicates([KEY]), [*RAW_FEATURES, LABEL])
+    train = job.engineer.transform(keyed_split(rows, KEY).where("split = 'train'"))
+    month = F.trunc("loaded_at", "month").alias("load_month")
+    return _written(job.ws, summarized(train.select(month, *ENGINEERED_FEATURES), "load_month", ENGINEERED_FEATURES),
+                    "load_summaries", name)
+
+
+def fences_after_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier fences of the engineered features as they stood after each monthly load.
+
+    Each load is read once, for its summary. The newest loads are taken in by themselves:
+    only their readings are scanned, and the stored summaries stand for all earlier ones.
+    """
+    job = HousingJob(spark, tables_dir)
+    earlier = load_summaries(job, job.readings().where(loaded_before(NEWEST_LOAD)), "earlier")
+    newest = load_summaries(job, job.readings().where(~loaded_before(NEWEST_LOAD)), "newest")
+    return fences_so_far(earlier.union(newest), "load_month")

@@ -53,9 +53,17 @@ SEED = 42
 MAX_CONCURRENT_FITS = 8
 
 # Rows per partition of a training frame. Every partition builds its own statistics of all
-# open tree nodes, so many small ones multiply the work. The number of partitions depends
-# on the rows alone: seeded fits are the same on any cluster.
+# open tree nodes, so small ones multiply the work; too few leave cores idle. Small tables
+# have up to SMALL_PARTITIONS with few rows each, large ones have more rows in each. The
+# number depends on the rows alone: seeded fits are the same on any cluster.
 TRAIN_ROWS_PER_PARTITION = 100_000
+SMALL_ROWS_PER_PARTITION, SMALL_PARTITIONS = 10_000, 64
+
+
+def training_partitions(n: int) -> int:
+    """Partitions for ``n`` training rows."""
+    small = min(SMALL_PARTITIONS, math.ceil(n / SMALL_ROWS_PER_PARTITION))
+    return max(1, small, math.ceil(n / TRAIN_ROWS_PER_PARTITION))
 
 
 def save_unit(unit: PipelineModel, path: str, overwrite: bool = False) -> None:
@@ -151,9 +159,7 @@ class RegressionWorkflow:
         """Vectors in a fixed layout for iterative learners: the partition count follows
         the row count, rows are placed by key and sorted, so seeded fits repeat."""
         vec = self.vectors(splits)
-        n = vec.count()
-        parts = max(1, math.ceil(n / TRAIN_ROWS_PER_PARTITION))
-        return vec.repartition(parts, self.key).sortWithinPartitions(self.key)
+        return vec.repartition(training_partitions(vec.count()), self.key).sortWithinPartitions(self.key)
 
     # ---- linear model --------------------------------------------------------------
     def linear_model(self) -> LeastSquaresModel:
