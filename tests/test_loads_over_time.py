@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tractml.operators.bootstrap import resampled_sums
 from tractml.operators.curate import READING_KEY, READING_PRECEDENCE, curate_readings
 from tractml.operators.gram import sums_by
 from tractml.operators.history import current_at, periods
+from tractml.operators.nearby import pairs_within
 from tractml.plans import experiments, loads
 from tractml.plans.housing import KEY, HousingJob
-from tractml.plans.scoring import completed_requests, first_requests
+from tractml.plans.scoring import completed_requests, first_requests, monthly_accuracy
 from tractml.schemas import ENGINEERED_FEATURES, LABEL, RAW_FEATURES
 
 
@@ -126,3 +128,47 @@ def test_requests_only_know_earlier_readings(spark, odd):
                 filled, left = filled + (value is not None), left + (value is None)
             assert out[c] == value
         assert (out.n_filled, out.n_missing) == (filled, left)
+
+
+def test_resamples_spread_like_draws_with_replacement(spark):
+    rng = np.random.default_rng(8)
+    values = rng.exponential(size=4000)
+    df = spark.createDataFrame([(i, 1.0, float(v)) for i, v in enumerate(values)], "id long, n double, v double")
+    sums = resampled_sums(df, "id", ["n", "v"])
+    assert sums == pytest.approx(resampled_sums(df.repartition(7), "id", ["n", "v"]))
+    means = sums[:, 1] / sums[:, 0]
+    drawn = [rng.choice(values, len(values)).mean() for _ in range(4000)]
+    low, high = np.percentile(drawn, [2.5, 97.5])
+    assert np.percentile(means, [2.5, 97.5]) == pytest.approx([low, high], abs=0.1 * (high - low))
+
+
+def test_error_bars_hold_the_metrics(spark, sf0001):
+    rows = {(r.model, r.metric): r for r in experiments.model_error_bars(spark, sf0001).collect()}
+    plain = {(r.model, m): r[m] for r in HousingJob(spark, sf0001).baseline_metrics().where("dataset = 'val'").collect()
+             for m in ("rmse", "mae", "r2")}
+    assert rows.keys() == plain.keys()
+    for (model, metric), r in rows.items():
+        assert r.value == pytest.approx(plain[model, metric])
+        assert r.low <= r.value <= r.high and r.diff_low <= r.diff <= r.diff_high
+        assert r.diff == pytest.approx(r.value - plain["LinearRegression", metric])
+        if model == "LinearRegression":
+            assert (r.diff, r.diff_low, r.diff_high) == (0, 0, 0)
+
+
+def test_places_across_the_date_line_and_at_the_pole(spark):
+    places = [(1, 0.0, 179.99), (2, 0.0, -179.99), (3, 89.99, 0.0), (4, 89.99, 180.0), (5, 0.0, 179.99), (6, 45.0, 0.0)]
+    df = spark.createDataFrame(places, "id int, latitude double, longitude double")
+    found = {(r.id, r.other) for r in pairs_within(df, "id", 10.0).collect()}
+    assert found == {(1, 2), (2, 1), (3, 4), (4, 3), (1, 5), (5, 1), (2, 5), (5, 2)}
+
+
+def test_accuracy_counts_requests_without_a_price(spark):
+    scored = spark.createDataFrame([(1, 7, "scored", 12.0), (2, 7, "scored", 9.0), (3, 8, "scored", 5.0), (4, 7, "invalid", None),
+                                    (5, None, "scored", 5.0)], "request_id long, tract_id long, status string, prediction double")
+    asked = spark.createDataFrame([(i, f"2024-0{1 + (i == 3)}-05") for i in range(1, 6)], "request_id long, d string").select(
+        "request_id", F.to_timestamp("d").alias("requested_at"))
+    curated = spark.createDataFrame([(7, 2024, 10.0), (7, 2023, 99.0), (8, 2024, float("nan"))],
+                                    "tract_id long, survey_year int, PRICE double")
+    first, second = (tuple(r)[1:] for r in monthly_accuracy(scored, asked, curated).orderBy("month").collect())
+    assert first == (3, 2, 10.0, 0.5, pytest.approx(2.5 ** 0.5), 1.5)
+    assert second == (1, 0, None, None, None, None)

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from tractml.plans import housing, loads
+from tractml.plans import exploration, housing, loads
 from tractml.plans.sql import reference_sql
 from tractml.sources import survey
 
@@ -22,6 +22,7 @@ CASES = [
     ("split_counts", housing.split_row_counts),
     ("exact_quartiles", housing.exact_quartiles),
     ("exploratory_histograms", housing.exploratory_histograms),
+    ("neighbour_town_prices", exploration.neighbour_town_prices),
     ("reading_history", loads.reading_history),
     ("survey_headers", survey.validate_survey_headers),
 ]

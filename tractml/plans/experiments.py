@@ -7,12 +7,14 @@ from functools import reduce
 from multiprocessing.pool import ThreadPool
 from operator import add
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractml.operators.bootstrap import resampled_sums
 from tractml.operators.evaluation import metrics_by_split
 from tractml.operators.features import InteractionFeatures, complete_rows
 from tractml.operators.gram import sums_by
@@ -126,3 +128,41 @@ def price_drivers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
             found += [(date(last // 12, last % 12 + 1, 1), i, term, total.n, float(w)) for i, (term, w) in enumerate(
                 zip(["intercept", *ENGINEERED_FEATURES], total.weights))]
     return spark.createDataFrame(found, "month date, position int, term string, n bigint, coefficient double")
+
+
+def model_error_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation metrics of the baseline models with the range that chance leaves open, and
+    the same for their difference from the linear model.
+
+    All models are scored side by side and share the resamples, so that a difference isn't
+    blurred by the choice of rows. Metrics follow from a few sums of each resample.
+    """
+    job = HousingJob(spark, tables_dir)
+    models = job.baseline_models()
+    rows = job.vectors(("val",))
+    for i, model in enumerate(models.values()):
+        rows = model.transform(rows).withColumnRenamed(PREDICTION, f"p{i}")
+    middle = rows.agg(F.avg(LABEL)).first()[0] or 0.0  # keeps squares small
+    y = F.col(LABEL) - middle
+    errors = {f"e{i}": F.col(LABEL) - F.col(f"p{i}") for i in range(len(models))}
+    sums = rows.select(job.key, F.lit(1.0).alias("n"), y.alias("y"), (y * y).alias("yy"), *(
+        c.alias(name) for e, error in errors.items() for name, c in ((f"{e}_abs", F.abs(error)), (f"{e}_sq", error * error))))
+    cols = sums.columns[1:]
+    whole = np.array([sums.agg(*(F.sum(c) for c in cols)).first()], dtype=float)
+
+    def metrics(of: np.ndarray) -> dict[str, np.ndarray]:
+        """One column for each model."""
+        n, total, squares, absolute, squared = of[:, :1], of[:, 1:2], of[:, 2:3], of[:, 3::2], of[:, 4::2]
+        with np.errstate(all="ignore"):
+            return {"rmse": np.sqrt(squared / n), "mae": absolute / n, "r2": 1 - squared / (squares - total**2 / n)}
+
+    found, value = [], metrics(whole)
+    drawn = metrics(resampled_sums(sums, job.key, cols))
+    for name in value:
+        gap, gaps = (x[name] - x[name][:, :1] for x in (value, drawn))
+        ends = (np.nanpercentile(x, [2.5, 97.5], axis=0) for x in (drawn[name], gaps))
+        (low, high), (gap_low, gap_high) = ends
+        found += [(model, name, *(float(x[i]) for x in (value[name][0], low, high, gap[0], gap_low, gap_high)))
+                  for i, model in enumerate(models)]
+    return spark.createDataFrame(found, "model string, metric string, value double, low double, high double, "
+                                        "diff double, diff_low double, diff_high double")

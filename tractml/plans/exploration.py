@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from tractml.functions.columns import is_missing
 from tractml.operators.features import complete_rows
 from tractml.operators.models import FEATURES, assembler
+from tractml.operators.nearby import pairs_within
 from tractml.operators.prefix import running_totals
 from tractml.operators.quantiles import exact_quantiles
 from tractml.operators.split import keyed_split
 from tractml.plans.housing import KEY, HousingJob
 from tractml.schemas import LABEL, RAW_FEATURES
 
+#: Towns up to this far apart are neighbours.
+NEIGHBOUR_KM = 10.0
+
 
 def average_ranks(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """``key`` and the rank of each column's value; equal values share their mean rank.
@@ -86,3 +90,23 @@ def impute_missing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
             "overwrite").parquet(job.ws.path("medians"))
     saved = {r["feature"]: r["value"] for r in spark.read.parquet(job.ws.path("medians")).collect()}
     return with_medians(rows, {c: saved.get(c) for c in RAW_FEATURES})
+
+
+def neighbour_town_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each town and survey year, what homes in towns up to 10 km away cost the year
+    before, as a feature of the surroundings that leaks no later price."""
+    job = HousingJob(spark, tables_dir)
+    curated = job.curated()
+    towns = job.towns()
+    near = pairs_within(towns, "town_id", NEIGHBOUR_KM)
+    prices = (curated.where(F.col(LABEL).isNotNull() & ~F.isnan(LABEL)).groupBy(
+        F.col("town_id").alias("other"), (F.col("survey_year") + 1).alias("survey_year"))
+        .agg(F.count("*").alias("n"), F.sum(LABEL).alias("total")))
+    around = near.join(prices, "other").groupBy("town_id", "survey_year").agg(
+        F.sum("n").alias("n_prices"), F.sum("total").alias("total"))
+    years = [r[0] for r in curated.select("survey_year").distinct().collect()]  # a few
+    every = (towns.select("town_id").join(near.groupBy("town_id").agg(F.count("*").alias("n_neighbours")), "town_id", "left")
+             .withColumn("survey_year", F.explode(F.lit(years).cast("array<int>"))))
+    return every.join(around, ["town_id", "survey_year"], "left").select(
+        "town_id", "survey_year", F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+        F.coalesce("n_prices", F.lit(0)).alias("n_prices"), (F.col("total") / F.col("n_prices")).alias("mean_price"))

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,35 +175,44 @@ class RegressionWorkflow:
             self.key, "split", self.label, PREDICTION)
 
     # ---- baseline comparison --------------------------------------------------------
-    def baseline_metrics(self) -> DataFrame:
-        """Linear, depth-8 tree and 100-tree forest on train and val (six rows), written
-        once to the workspace."""
-        if not self._exists("baseline_metrics"):
+    def baseline_models(self) -> dict[str, Model]:
+        """Linear regression, the depth-8 tree and the 100-tree forest by name, fitted on
+        train rows and saved once."""
+        estimators = {
+            "DecisionTreeRegressor": (decision_tree(self.label, 8, 2, seed=SEED), DecisionTreeRegressionModel),
+            "RandomForestRegressor_baseline": (random_forest(self.label, 100, 8, 32, SEED), RandomForestRegressionModel),
+        }
+        missing = [name for name in estimators if not self._exists("baseline", name)]
+        if missing:
             train = self.training_frame(("train",)).cache()
+
+            def save(name: str) -> None:
+                estimators[name][0].fit(train).write().overwrite().save(self._path("baseline", name))
+                self.ws.commit(self.name, "baseline", name)
+
             try:
-                scored_on = self.vectors(("train", "val"))
-                # The three fits are independent; submitting them together keeps the
-                # cluster busy while each tree learner waits on its driver-side steps.
-                estimators = [
-                    ("DecisionTreeRegressor", decision_tree(self.label, 8, 2, seed=SEED)),
-                    ("RandomForestRegressor_baseline",
-                     random_forest(self.label, 100, 8, 32, SEED)),
-                ]
+                # The fits are independent; submitting them together keeps the cluster busy
+                # while each tree learner waits on its driver-side steps.
                 in_session = inheritable_thread_target(self.spark)
-                with ThreadPool(processes=len(estimators) + 1) as pool:
+                with ThreadPool(processes=len(missing) + 1) as pool:
                     linear = pool.apply_async(in_session(self.linear_model))
-                    trees = pool.map(in_session(lambda e: e[1].fit(train)), estimators)
-                    fitted = [("LinearRegression", linear.get())] + [
-                        (name, model) for (name, _), model in zip(estimators, trees)]
-                parts = [model_rows(name, metrics_by_split(
-                    m.transform(scored_on), self.label, PREDICTION, "split", ["train", "val"]))
-                    for name, m in fitted]
-                out = parts[0]
-                for p in parts[1:]:
-                    out = out.unionByName(p)
-                out.coalesce(1).write.mode("overwrite").parquet(self._path("baseline_metrics"))
+                    pool.map(in_session(save), missing)
+                    linear.get()
             finally:
                 train.unpersist()
+        return {"LinearRegression": self.linear_model(),
+                **{name: kind.load(self._path("baseline", name)) for name, (_, kind) in estimators.items()}}
+
+    def baseline_metrics(self) -> DataFrame:
+        """Linear, depth-8 tree and 100-tree forest on train and val (six rows), written
+        once to the workspace."""
+        if not self._exists("baseline_metrics"):
+            scored_on = self.vectors(("train", "val"))
+            parts = [model_rows(name, metrics_by_split(
+                m.transform(scored_on), self.label, PREDICTION, "split", ["train", "val"]))
+                for name, m in self.baseline_models().items()]
+            reduce(DataFrame.unionByName, parts).coalesce(1).write.mode("overwrite").parquet(
+                self._path("baseline_metrics"))
         return self.spark.read.schema(METRIC_SCHEMA).parquet(self._path("baseline_metrics"))
 
     # ---- tuning ---------------------------------------------------------------------
