@@ -18,8 +18,10 @@ from tractml.llm.staging import small_or_shuffled, staged
 
 #: What stands between words: ASCII other than digits and letters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Tables up to this many rows (some 50 bytes each) are sent to every executor.
+#: Tables up to this many rows are sent to every executor; where rows hold all words of an
+#: item, only so many that they have no more than BROADCAST_WORDS words.
 BROADCAST_ROWS = 100_000
+BROADCAST_WORDS = 2_000_000
 
 
 def words_of(text: str = "text") -> Column:
@@ -73,6 +75,8 @@ def occurrences(docs: DataFrame, items: DataFrame, window: int = 10, slack: int
                .where("agree >= least(2, size(words))"))
     candidates = staged(aligned.select("doc_id", "shift", "item_id", "words"), "candidates")
 
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 1
+    candidates = small_or_shuffled(candidates, min(BROADCAST_ROWS, BROADCAST_WORDS // longest))
     size = F.least(F.lit(window), F.size("words"))
 
     def matches(doc: Column) -> Column:
@@ -87,7 +91,7 @@ def occurrences(docs: DataFrame, items: DataFrame, window: int = 10, slack: int
 
     places = F.array_distinct(F.flatten(F.transform(
         _once(_once(words_of(), matches), starts), lambda s: F.sequence(s, s + size - 1))))
-    return (docs.select("doc_id", "text").join(small_or_shuffled(candidates, BROADCAST_ROWS), "doc_id")
+    return (docs.select("doc_id", "text").join(candidates, "doc_id")
             .select("doc_id", F.col("item_id").alias("item"), "shift", F.explode(places).alias("place"))
             .join(small_or_shuffled(items.select("item", "item_id"), BROADCAST_ROWS), "item")
             .select("doc_id", "item_id", (F.col("shift") + F.col("place")).alias("position")))

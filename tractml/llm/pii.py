@@ -124,7 +124,12 @@ def _address(m, permute, back):
 
 
 def _phone(m, permute, back):
-    return m[1] + _permuted(permute, m[2], "phone", back)
+    """All digits but the first, however they are grouped; without a country code, that of
+    the numbering plan with ten digits, 1, is meant."""
+    digits = re.sub("[^0-9]", "", m[0])
+    if short := not m[0].startswith("+"):
+        digits = "1" + digits
+    return _refill(m[0], (digits[0] + _permuted(permute, digits[1:], "phone", back))[short:])
 
 
 def _mail(m, permute, back):
@@ -135,18 +140,31 @@ def _mail(m, permute, back):
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 
 
-def _date(m, permute, back):
+def _date(m, permute, back, late: bool = False):
+    """A date of the same format: parts of one digit stay so, and with ``late``, for dates
+    that only a day beyond 12 tells from others, the day is beyond 12 again."""
+
+    def fits(day: date) -> bool:
+        return (day.day > 12 or not late) and (day.day < 10 or len(m["d"]) > 1) and (day.month < 10 or len(m["m"]) > 1)
+
     try:
-        n = (date(int(m["y"]), int(m["m"]), int(m["d"])) - FIRST_DAY).days
+        day = date(int(m["y"]), int(m["m"]), int(m["d"]))
     except ValueError:
         return None
-    if not 0 <= n < DAYS:
+    if not 0 <= (day - FIRST_DAY).days < DAYS or not fits(day):
         return None
-    day = FIRST_DAY + timedelta(permute(n, DAYS, "date", back))
-    part = {"y": f"{day.year:04d}", "m": f"{day.month:02d}", "d": f"{day.day:02d}"}
+    while True:  # dates of another format are passed over
+        day = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, DAYS, "date", back))
+        if fits(day):
+            break
+    part = {"y": f"{day.year:04d}", "m": str(day.month).zfill(len(m["m"])), "d": str(day.day).zfill(len(m["d"]))}
     return m["gap"].join(part[x] for x in sorted(part, key=m.start))
 
 
+def _late_date(m, permute, back):
+    return _date(m, permute, back, late=True)
+
+
 #: Kinds of personal data in the order in which they are looked for: format and pseudonym.
 #: A value that fails its check stays as it is and may still be of a later kind.
 KINDS = {
@@ -161,10 +179,12 @@ KINDS = {
                        _phone),
     "social": (r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])", _social),
     "address": (r"(?<![A-Za-z0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![A-Za-z0-9]|\.[0-9])", _address),
-    "date": (r"(?<![A-Za-z0-9/.-])(?P<y>[0-9]{4})(?P<gap>[/.-])(?P<m>[0-9]{2})(?P=gap)(?P<d>[0-9]{2})(?![0-9/-])", _date),
-    "day first": (r"(?<![A-Za-z0-9/.-])(?P<d>[0-9]{2})(?P<gap>[.-])(?P<m>[0-9]{2})(?P=gap)(?P<y>[0-9]{4})(?![0-9/-])",
+    "date": (r"(?<![A-Za-z0-9/.-])(?P<y>[0-9]{4})(?P<gap>[/.-])(?P<m>[0-9]{1,2})(?P=gap)(?P<d>[0-9]{1,2})(?![0-9/-])", _date),
+    "day first": (r"(?<![A-Za-z0-9/.-])(?P<d>[0-9]{1,2})(?P<gap>[.-])(?P<m>[0-9]{1,2})(?P=gap)(?P<y>[0-9]{4})(?![0-9/-])",
                   _date),
-    "month first": (r"(?<![A-Za-z0-9/.-])(?P<m>[0-9]{2})(?P<gap>/)(?P<d>[0-9]{2})/(?P<y>[0-9]{4})(?![0-9/-])", _date),
+    "month first": (r"(?<![A-Za-z0-9/.-])(?P<m>[0-9]{1,2})(?P<gap>/)(?P<d>[0-9]{1,2})/(?P<y>[0-9]{4})(?![0-9/-])", _date),
+    "day first with slashes": (
+        r"(?<![A-Za-z0-9/.-])(?P<d>[0-9]{2})(?P<gap>/)(?P<m>[0-9]{1,2})/(?P<y>[0-9]{4})(?![0-9/-])", _late_date),
 }
 KINDS = {kind: (re.compile(pattern), pseudonym) for kind, (pattern, pseudonym) in KINDS.items()}
 ANY = re.compile("[0-9@]")
