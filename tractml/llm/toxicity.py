@@ -200,9 +200,16 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sa
     chosen = rows.where("toxic = 1").orderBy(*order).limit(sample).union(
         rows.where("toxic = 0").orderBy(*order).limit(sample))
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(_for_training, "doc_id string, toxic int, "
-             "language int, rows array<int>").toArrow().sort_by("doc_id"))
-    texts = [np.array(x.values, dtype=np.int32).reshape(-1, 1 + len(PREFIXES)) for x in found["rows"]]
-    return train(texts, found["language"].to_pylist(), found["toxic"].to_numpy().astype(np.float64))
+             "language int, rows array<int>").toArrow())
+    # One tuple for each text, by doc_id. The features stay where they arrived, uncopied.
+    examples = []
+    for batch in found.to_batches():
+        ids, toxic, languages = (batch.column(i).to_pylist() for i in range(3))
+        ends, values = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
+        examples += [(*x, values[lo:hi].reshape(-1, 1 + len(PREFIXES)))
+                     for *x, lo, hi in zip(ids, toxic, languages, ends[:-1], ends[1:])]
+    examples.sort(key=lambda x: x[0])
+    return train([x[3] for x in examples], [x[2] for x in examples], np.array([x[1] for x in examples], np.float64))
 
 
 def _for_training(batches):
