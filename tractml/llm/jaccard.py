@@ -118,7 +118,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: names of sets) whose sets are similar enough, written.
 
-    Whole sets are only made for texts that are in a pair, one for each different set.
+    Further columns of ``pairs`` are kept. Whole sets are only made for texts that are in a pair, one for each different set.
     """
     pairs = staged(pairs, "pairs")
     names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
@@ -137,7 +137,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, n: int, per
     union = F.size("tokens_a") + F.size("tokens_b") - common
     side = {x: sets.select(F.col("name").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab"}
     return staged(pairs.join(side["a"], "a").join(side["b"], "b")
-                  .where(100 * common >= percent * union).select("a", "b"), "links")
+                  .where(100 * common >= percent * union).select(*pairs.columns), "links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -182,17 +182,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
               .where(f"m.grp > q.grp and q.most_n * 100 >= {percent} * m.n and q.least_n * {percent} <= 100 * m.n "
                      f"and m.n - m.pos >= {needed('m.n', smallest)} and q.room >= {needed('m.n', smallest)}")
               .select("token", F.col("m.name").alias("a"), F.col("m.n").alias("a_n"),
-                      F.col("m.pos").alias("a_pos"), F.col("q.grp").alias("grp")))
+                      F.col("m.pos").alias("a_pos"), F.col("m.grp").alias("a_grp"), F.col("q.grp").alias("grp")))
     found = (opened.join(members, ["token", "grp"])
              .where(f"a_n - a_pos >= {needed('a_n', 'n')} and n - pos >= {needed('a_n', 'n')}")
-             .select("a", F.col("name").alias("b")).distinct())
-    links = links.union(_linked(found, docs, described, n, percent))
-    groups = components(links).select(F.col("node").alias("name"), F.col("component").alias("grp"))
+             .select("a", F.col("name").alias("b"), "a_grp", F.col("grp").alias("b_grp")).distinct())
+    between = _linked(found, docs, described, n, percent).select(F.col("a_grp").alias("a"), F.col("b_grp").alias("b"))
+    merged = components(between).select(F.col("node").alias("grp"), F.col("component").alias("whole"))
 
     # Every set belongs to a group, at least its own; the smallest document names it.
     # Each aggregation joins back on few rows: one for each set and one for each group.
     by_set = (described.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first"))
-              .join(groups, "name", "left").withColumn("grp", F.coalesce("grp", "name")))
+              .join(groups, "name", "left").withColumn("grp", F.coalesce("grp", "name"))
+              .join(merged, "grp", "left").withColumn("grp", F.coalesce("whole", "grp")))
     by_group = by_set.groupBy("grp").agg(F.min("first").alias("component_id"))
     component = by_set.join(by_group, "grp").select("name", "component_id", F.lit(True).alias("any"))
     return (described.withColumn("any", F.col("n_shingles") > 0).join(component, ["name", "any"], "left")

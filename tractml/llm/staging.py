@@ -36,20 +36,27 @@ def small_or_shuffled(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or has one link, to a centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"), F.sum("up").alias("up")).where(
+        "up > 0 and roles > 1").agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b of any one sortable type).
 
     Returns (node, component), the component named by its smallest node, for every node
-    that has a link. Alternates two steps, each one aggregation and one join, until
-    nothing changes: every node's larger neighbours, then its smaller ones, are linked to
+    that has a link. Alternates two steps, each one aggregation and one join, until only
+    stars are left: every node's larger neighbours, then its smaller ones, are linked to
     the smallest node in sight. Links never outnumber the input's, and the number of
     steps grows with the logarithm of the longest chain.
     """
     edges = staged(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -60,11 +67,6 @@ def components(links: DataFrame) -> DataFrame:
             small.select("a", F.col("m").alias("b"))
             .union(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct(), "links")
-        # Equal counts and sums of hashes: the same set of links as before.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
 
