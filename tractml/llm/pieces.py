@@ -28,6 +28,9 @@ KEPT_SEGMENTS = 200_000
 #: Longer segments are searched one at a time.
 LONG_SEGMENT = 64
 UNREACHED = float("-inf")
+#: What the place of a piece among all merges counts against one piece more. A power of
+#: two: sums of such scores are exact for segments of up to 2**17 pieces.
+MERGE_STEP = 2.0 ** -33
 
 
 def substring_hashes(text: str):
@@ -42,6 +45,11 @@ def substring_hashes(text: str):
 class PieceModel:
     """Pieces and scores of a SentencePiece model, given as the bytes of its file.
 
+    A unigram vocabulary scores pieces by their log-probability. One made by merging pairs
+    only tells the order of its merges, which says nothing about a sum. There the fewest
+    pieces win, and of equally many those merged earlier; every score is close to minus
+    the number of pieces.
+
     Characters outside the vocabulary are spelled in byte pieces, so every text can be
     encoded, and decoding gives it back exactly.
     """
@@ -64,6 +72,10 @@ class PieceModel:
             else:
                 scores[piece] = (model.get_score(i), i)
                 texts.append(piece.replace(SPACE, " ").encode())
+        if all(s == int(s) for s, _ in scores.values()):  # places of merges, not logarithms
+            order = sorted(scores, key=lambda p: (-scores[p][0], scores[p][1]))
+            place = {p: i for i, p in enumerate(order)}
+            scores = {p: (-1.0 - place[p] * MERGE_STEP, i) for p, (_, i) in scores.items()}
         # Spelling a character must lose to any piece.
         spelled = 2 * min((s for s, _ in scores.values()), default=0.0) - 1
         segment = SEGMENT if all(map(SEGMENT.fullmatch, scores)) else re.compile("(?s).+")
