@@ -1,7 +1,8 @@
 """Chat formatting: varied record layouts to canonical turns, and turns to training text.
 
 The nested field paths of a table are hashed; the hash selects a declarative mapping to
-canonical turns (role,). The template marks turns with control strings, and texts
+canonical turns (role, text); in a merged table, each
+record has the mapping whose fields it fills. The template marks turns with control strings, and texts
 that contain such strings are escaped so that the output can be read back exactly.
 """
 
@@ -38,6 +39,7 @@ LAYOUTS = {
 }
 #: The layout of one row per turn.
 ROWS = ("conv_id", "turn", "role", "text")
+TURNS = "array<struct<role:string,text:string>>"
 
 
 def field_paths(schema: T.DataType, prefix: str = "") -> list[str]:
@@ -70,8 +72,37 @@ def mapping_for(schema: T.StructType) -> tuple[str, ...]:
     return max(held, key=len)
 
 
+def mapped_turns(schema: T.StructType) -> Column:
+    """The turns of a record by the layout that it fills most fields of.
+
+    Null and empty fields are not filled. Of equals, the table's own layout wins, then the
+    one listed first. A filled ``system`` column gives a first turn of that role.
+    """
+    own, paths = mapping_for(schema), set(field_paths(schema))
+    held = [own, *(x for x in LAYOUTS if x != own and paths.issuperset(x))]
+
+    def filled(name: str) -> Column:
+        listed = isinstance(schema[name].dataType, T.ArrayType)
+        size = F.size(name) if listed else F.length(F.col(name).cast("string"))
+        return F.coalesce(size > 0, F.lit(False)).cast("int")
+
+    # The remainder by the number of layouts keeps these figures apart.
+    scores = [sum(map(filled, sorted({p.split("[]")[0] for p in x})), F.lit(0)) * len(held) + len(held) - 1 - i
+              for i, x in enumerate(held)]
+    turns = F.expr(LAYOUTS[own]).cast(TURNS)
+    for score, layout in zip(scores[1:], held[1:]):
+        turns = F.when(score == F.greatest(*scores), F.expr(LAYOUTS[layout]).cast(TURNS)).otherwise(turns)
+    if "system" not in paths:
+        return turns
+    none = F.array().cast(TURNS)
+    first = F.array(F.struct(F.lit("system").alias("role"), F.col("system").cast("string").alias("text"))).cast(TURNS)
+    return F.concat(F.when(filled("system") == 1, first).otherwise(none), F.coalesce(turns, none))
+
+
 def turns_of(records: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Canonical turns (``key``, place, role,) of a table in any known layout.
+    """Canonical turns (``key``, place, role, text) of a table in any known layout.
+
+    A merged table may hold records of several layouts, see :func:`mapped_turns`.
 
     ``place`` orders the turns of a conversation. Null roles and texts become empty; a
     record whose list of messages is null or empty has no turns.
@@ -80,7 +111,7 @@ def turns_of(records: DataFrame, key: str = "conv_id") -> DataFrame:
     if layout == ROWS:
         rows = records.select(F.col("conv_id").alias(key), F.col("turn").alias("place"), "role", "text")
     else:
-        rows = records.select(key, F.posexplode(F.expr(LAYOUTS[layout])).alias("place", "m")).select(
+        rows = records.select(key, F.posexplode(mapped_turns(records.schema)).alias("place", "m")).select(
             key, "place", "m.role", "m.text")
     return rows.fillna("", ["role", "text"])
 
@@ -118,7 +149,7 @@ def formatted(turns: DataFrame, key: str = "conv_id", trained_role: str = "assis
 
 
 def read_back(text: str = "formatted") -> Column:
-    """The turns (role,) that a formatted text was made of."""
+    """The turns (role, text) that a formatted text was made of."""
     pieces = F.split(F.col(text), r"\Q" + END + r"\E", -1)
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: F.struct(
         unescaped(F.substring_index(F.substring_index(p, TURN, -1), TEXT, 1)).alias("role"),
