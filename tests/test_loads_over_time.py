@@ -14,8 +14,8 @@ from tractml.operators.gram import sums_by
 from tractml.operators.history import current_at, periods
 from tractml.operators.nearby import pairs_within
 from tractml.plans import experiments, loads
-from tractml.plans.housing import KEY, HousingJob
-from tractml.plans.scoring import completed_requests, first_requests, monthly_accuracy
+from tractml.plans.housing import KEY, HousingJob, price_unit
+from tractml.plans.scoring import completed_requests, first_requests, monthly_accuracy, valued
 from tractml.schemas import ENGINEERED_FEATURES, LABEL, RAW_FEATURES
 
 
@@ -130,6 +130,17 @@ def test_requests_only_know_earlier_readings(spark, odd):
         assert (out.n_filled, out.n_missing) == (filled, left)
 
 
+def test_valued_requests_keep_their_features(spark, sf0001):
+    job = HousingJob(spark, sf0001)
+    unit = price_unit().fit(job.model_rows().where("split = 'train'"))
+    requests = first_requests(spark.read.parquet(f"{sf0001}/score_requests.parquet"))
+    rows = completed_requests(requests, job.readings())
+    found = valued(unit, rows)
+    assert found.columns == [*rows.columns, "status", "prediction"]
+    assert found.select(rows.columns).exceptAll(rows).isEmpty() and found.count() == rows.count()
+    assert found.where("(status = 'scored') <> (n_missing = 0) or (prediction is null) <> (n_missing > 0)").isEmpty()
+
+
 def test_resamples_spread_like_draws_with_replacement(spark):
     rng = np.random.default_rng(8)
     values = rng.exponential(size=4000)
