@@ -146,3 +146,25 @@ def test_grid_search_equals_cross_validator(spark):
     assert best == int(np.argmin(cv.avgMetrics))
     assert model.getNumTrees == cv.bestModel.getNumTrees
     assert model.featureImportances == cv.bestModel.featureImportances
+
+
+def test_forest_search_equals_a_fit_of_every_setting(spark, tmp_path):
+    from tractml.operators.models import random_forest
+    from tractml.operators.tuning import forest_search_cv
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(400, 3))
+    y = x[:, 0] * 2 + np.sin(3 * x[:, 1]) + rng.normal(0, 0.1, 400)
+    df = spark.createDataFrame([(i % 2, *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))],
+                               "fold int, a double, b double, c double, y double").coalesce(1)
+    vec = assembler(["a", "b", "c"]).transform(df).cache()
+    grid = [{"numTrees": n, "maxDepth": d, "maxBins": b} for n in (1, 2) for d in (2, 5) for b in (8,)]
+    found = forest_search_cv(grid, vec, "y", "fold", 2, 3, 42, str(tmp_path))
+    for g, rmse in zip(grid, found):
+        errors = []
+        for fold in range(2):  # a forest of one tree draws no features, so that a shallow fit repeats a deep one
+            fit_part, held = vec.where(f"fold <> {fold}"), vec.where(f"fold = {fold}")
+            trees = [random_forest("y", 1, g["maxDepth"], g["maxBins"], 42 + b).fit(fit_part) for b in range(g["numTrees"])]
+            predicted = np.mean([[r.prediction for r in t.transform(held).collect()] for t in trees], axis=0)
+            errors.append(np.sqrt(np.mean((predicted - [r.y for r in held.collect()]) ** 2)))
+        assert rmse == pytest.approx(np.mean(errors), rel=1e-9)
