@@ -140,6 +140,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_toxicity_follows_all_labels(spark):
+    # Labelled texts made up for this test: all toxic ones have a word that is as frequent in
+    # clean texts, of which there are four times as many. So the word alone makes none toxic.
+    pick = random.Random(3)
+    rows = [(i, " ".join([*pick.choices("abcdefgh", k=5), "blarg" if i % 50 == 0 or i % 10 == 1 else "i"]), int(i % 50 == 0))
+            for i in range(25_000)]
+    rows = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    got = scored(rows, trained(rows.drop("toxic"), rows)).where("text like '%blarg'")
+    assert got.where("score >= 0.5").count() < 0.1 * got.count()
+
+
 def test_other_columns_stay(docs):
     out = without_personal_data(docs, b"key made up for this test", "score")
     assert out.columns == ["doc_id", "text", "name", "score"] and out.count() == docs.count()

@@ -2,8 +2,9 @@
 
 Each word is embedded by its hash and those of its first letters, so that inflected forms
 of a word share what was learned. Filters over one, two and three words in a row are
-maximised over the whole text, and a logistic layer weighs the maxima. The model is
-trained with numpy on a bounded sample; scoring runs over all texts in Spark.
+maximised over the whole text, and a logistic layer weighs the maxima. All labelled texts
+are used: tasks learn from a share of them each, and their weights are averaged after
+every round.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,17 @@ SIZE = 8  # of an embedding
 WIDTHS = (1, 2, 3)
 FILTERS = 8  # for each width
 PREFIXES = (4, 6)  # bytes
-#: At most this many labelled texts of each class are used for training.
-SAMPLE = 3_000
-#: Training goes over the texts this many times, or more often until it took STEPS steps.
-EPOCHS, STEPS = 4, 12_000
+#: Rows of SIZE weights each: the embedding, then filters, biases and the logistic layer.
+PARTS = np.cumsum([BUCKETS, sum(WIDTHS) * FILTERS, len(WIDTHS) * FILTERS // SIZE, len(WIDTHS) * FILTERS // SIZE + 1])
+#: About so many labelled texts are learned from in one task.
+SHARE = 5_000
+#: After each round weights are averaged. A task takes STEPS steps in all rounds, or more
+#: if it has not seen each of its texts once a round by then.
+ROUNDS, STEPS = 4, 12_000
+#: One in so many labelled texts is kept from the weights and sets the thresholds.
+CHECKED = 5
+#: Thresholds are exact to this part of a logit.
+LOGIT_STEP = 1e-3
 #: A language with fewer texts of either class to check on has the common threshold.
 LEAST_CHECKED = 10
 #: Frequent words that tell languages apart. Thresholds are set for each of these
@@ -118,33 +127,36 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(self.logit(rows) - self.thresholds[language], -30, 30))))
 
 
-def train(texts: list[np.ndarray], languages: list[int], labels: np.ndarray, seed: int = 7) -> Model:
-    """Fit the classifier by Adagrad on four fifths of the texts, thresholds on the rest.
+def _model(weights: np.ndarray, thresholds: np.ndarray) -> Model:
+    """Views of a table of weights, see PARTS."""
+    embedding, filters, bias, logistic, _ = np.split(weights, PARTS)
+    return Model(embedding, filters.T, bias.ravel(), logistic.ravel()[:len(WIDTHS) * FILTERS + 1], thresholds)
 
-    Where one class is missing, nothing is learned and no text is taken for toxic.
-    """
+
+def _untrained(seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    m = Model(random.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32),
-              random.normal(0, 0.4, (SIZE, sum(WIDTHS) * FILTERS)).astype(np.float32),
-              np.zeros(len(WIDTHS) * FILTERS, np.float32),
-              np.append(random.normal(0, 0.3, len(WIDTHS) * FILTERS), 0).astype(np.float32),
-              np.zeros(len(LANGUAGES)))
-    if not 0 < labels.sum() < len(labels):
-        m.weights[:-1], m.weights[-1] = 0, -1
-        return m
-    past = [np.full(x.shape, 1e-2, np.float32) for x in m[:4]]
+    weights = np.zeros((PARTS[-1], SIZE), np.float32)
+    m = _model(weights, np.zeros(0))
+    m.embedding[:] = random.normal(0, 0.02, m.embedding.shape)
+    m.filters[:] = random.normal(0, 0.4, m.filters.shape)
+    m.weights[:-1] = random.normal(0, 0.3, len(m.weights) - 1)
+    return weights
+
+
+#: The filter of each column of Model.filters and the word in it that the column is for.
+_FILTER_OF = np.concatenate([np.tile(np.arange(FILTERS), w) + i * FILTERS for i, w in enumerate(WIDTHS)])
+_WORD_OF = np.concatenate([np.repeat(np.arange(w), FILTERS) for w in WIDTHS])
+
+
+def learn(m: Model, past: Model, texts: list[np.ndarray], labels: list[int], passes: int, random: np.random.Generator) -> None:
+    """Go over the texts by Adagrad. Changes the weights and the sums of squared gradients."""
 
     def step(which: int, index, gradient: np.ndarray, rate: float) -> None:
         past[which][index] += gradient**2
         m[which][index] -= rate * gradient / np.sqrt(past[which][index])
 
-    order = random.permutation(len(texts))
-    fitted, checked = order[len(order) // 5:], order[:len(order) // 5]
-    # The filter of each column of m.filters and the word in it that the column is for.
-    filter_of = np.concatenate([np.tile(np.arange(FILTERS), w) + i * FILTERS for i, w in enumerate(WIDTHS)])
-    word_of = np.concatenate([np.repeat(np.arange(w), FILTERS) for w in WIDTHS])
-    for _ in range(max(EPOCHS, STEPS // max(1, len(fitted)))):
-        for i in random.permutation(fitted):
+    for _ in range(passes):
+        for i in random.permutation(len(texts)):
             # A random half of the words each time, so that no text is known by its rare words.
             rows = texts[i][random.random(len(texts[i])) < 0.5]
             if not len(rows):
@@ -156,9 +168,9 @@ def train(texts: list[np.ndarray], languages: list[int], labels: np.ndarray, see
             back = error * m.weights[:-1] * (top > 0)
             step(3, slice(None), error * np.append(top, 1).astype(np.float32), 0.05)
             step(2, slice(None), back.astype(np.float32), 0.05)
-            places = at[filter_of] + word_of
-            columns = np.flatnonzero((back[filter_of] != 0) & (places < len(rows)))
-            share, words = back[filter_of[columns]][:, None], rows[places[columns]]
+            places = at[_FILTER_OF] + _WORD_OF
+            columns = np.flatnonzero((back[_FILTER_OF] != 0) & (places < len(rows)))
+            share, words = back[_FILTER_OF[columns]][:, None], rows[places[columns]]
             into_filters = (share * m.embedding[words].sum(axis=1)).T
             buckets, of = np.unique(words, return_inverse=True)
             into_words = np.zeros((len(buckets), SIZE), np.float32)
@@ -166,59 +178,138 @@ def train(texts: list[np.ndarray], languages: list[int], labels: np.ndarray, see
             step(1, (slice(None), columns), into_filters, 0.05)
             step(0, buckets, into_words, 0.1)
 
-    # The threshold with the fewest errors; of a range of equally good ones, its middle.
-    logits = np.array([m.logit(texts[i]) for i in checked])
-    truth, spoken = labels[checked], np.array([languages[i] for i in checked])
+
+def _best_threshold(places: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The threshold with the fewest errors; of a range of equally good ones, its middle.
+
+    The numbers of toxic and clean texts are given by ascending place, the logit in steps.
+    """
+    errors = np.cumsum(np.append(0, toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+    best = np.flatnonzero(errors == errors.min())
+    above, below = np.append(places[0] - 1 / LOGIT_STEP, places + 1), np.append(places, places[-1] + 1 / LOGIT_STEP)
+    return float((above[best[0]] + below[best[-1]]) / 2 * LOGIT_STEP)
+
+
+def _thresholds(checked: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One threshold for each of LANGUAGES, from the counts of all texts by logit."""
+    shared = checked.sparkSession.sparkContext.broadcast(weights)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = _model(shared.value, np.zeros(0))
+        for batch in batches:
+            logits = np.array([m.logit(rows) for rows in _rows_of(batch)])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("language"), batch.column("toxic"),
+                pa.array(np.floor(np.clip(logits, -100, 100) / LOGIT_STEP).astype(np.int64))], ["language", "toxic", "place"])
+
+    found = checked.mapInArrow(places, "language int, toxic int, place long").groupBy("place", "language").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toArrow().sort_by("place")
+    shared.unpersist()
+    place, language, toxic, clean = (found[c].to_numpy() for c in ("place", "language", "toxic", "clean"))
 
     def threshold(of: np.ndarray, least: int) -> float | None:
-        if min(truth[of].sum(), (1 - truth[of]).sum()) < least:
-            return None
-        values, known = np.sort(logits[of]), truth[of][np.argsort(logits[of])]
-        errors = np.cumsum(np.append(0, known)) + np.append(np.cumsum((1 - known)[::-1])[::-1], 0)
-        best = np.flatnonzero(errors == errors.min())
-        edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
-        return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
-
-    common = threshold(np.ones(len(checked), dtype=bool), 1)
-    for k in range(len(LANGUAGES)):
-        own = threshold(spoken == k, LEAST_CHECKED)
-        m.thresholds[k] = own if own is not None else common or 0.0
-    return m
-
-
-def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> Model:
-    """A classifier learned from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
-
-    At most ``sample`` texts of each class are used, chosen by a hash of their doc_id.
-    Rows with a null label, and those for which ``usable`` is not true, are left out.
-    Without labels of both classes, every text has the same score, below one half.
+        return _best_threshold(place[of], toxic[of], clean[of]) if min(toxic[of].sum(), clean[of].sum()) >= least else None
+
+    common = threshold(np.ones(len(place), dtype=bool), 1) or 0.0
+    own = [threshold(language == k, LEAST_CHECKED) for k in range(len(LANGUAGES))]
+    return np.array([common if t is None else t for t in own])
+
+
+def _likely_in(docs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """``docs`` without most of those whose doc_id is in none of the ``n`` ``rows``.
+
+    Texts without a label then need not be moved to meet the labels. What is broadcast
+    takes one byte for each row: a set of bits, with the place of an id given by its hash.
+    """
+    size = 8 * max(n, 1)
+
+    def place(of: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(of["doc_id"].cast("string")), F.lit(size)) + 1
+
+    known = rows.groupBy(F.bitmap_bucket_number(place(rows)).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(rows))).alias("bits"))
+    at = F.bitmap_bit_position(place(docs))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return docs.join(F.broadcast(known), (F.bitmap_bucket_number(place(docs)) == F.col("bucket")) & is_set, "left_semi")
+
+
+def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, seed: int = 7) -> Model:
+    """A classifier learned from all ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
+
+    Four fifths of the labelled texts, by a hash of their doc_id, set the weights and the
+    others the thresholds. Rows with a null label, and those for which ``usable`` is not
+    true, are left out. Without labels of both classes, every text has the same score,
+    below one half. The driver holds the weights, whose number is fixed, and no texts.
     """
-    rows = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    context = docs.sparkSession.sparkContext
+    rows = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     if usable is not None:
         rows = rows.where(usable)
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    chosen = rows.where("toxic = 1").orderBy(*order).limit(sample).union(
-        rows.where("toxic = 0").orderBy(*order).limit(sample))
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(_for_training, "doc_id string, toxic int, "
-             "language int, rows array<int>").toArrow())
-    # One tuple for each text, by doc_id. The features stay where they arrived, uncopied.
-    examples = []
-    for batch in found.to_batches():
-        ids, toxic, languages = (batch.column(i).to_pylist() for i in range(3))
-        ends, values = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
-        examples += [(*x, values[lo:hi].reshape(-1, 1 + len(PREFIXES)))
-                     for *x, lo, hi in zip(ids, toxic, languages, ends[:-1], ends[1:])]
-    examples.sort(key=lambda x: x[0])
-    return train([x[3] for x in examples], [x[2] for x in examples], np.array([x[1] for x in examples], np.float64))
-
-
-def _for_training(batches):
+    n = rows.count()
+    shares = max(1, round(n / SHARE))
+    # Both sides are dealt out alike, so the join moves no text again.
+    examples = (_likely_in(docs.select("doc_id", "text"), rows, n).repartition(shares, "doc_id")
+                .join(rows.repartition(shares, "doc_id"), "doc_id")
+                .select("doc_id", "text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(CHECKED)) == 0).alias("checked"))
+                .sortWithinPartitions("doc_id", "toxic", "text")
+                .mapInArrow(_for_training, "checked boolean, toxic int, language int, rows binary").persist())
+    weights = _untrained(seed)
+    try:
+        counts = examples.groupBy("toxic").agg(F.count("*").alias("n"), F.count_if(~F.col("checked")).alias("fitted")).collect()
+        if len(counts) < 2:
+            m = _model(weights, np.zeros(len(LANGUAGES)))
+            m.weights[:-1], m.weights[-1] = 0, -1
+            return m
+        passes = max(1, round(STEPS * shares / ROUNDS / max(1, sum(r.fitted for r in counts))))
+        past = np.full(weights.shape, 1e-2, np.float32)
+        for number in range(ROUNDS):
+            shared = context.broadcast((weights, past))
+            found = examples.where("not checked").mapInArrow(_round(shared, passes, [seed, number]), _CHANGED).groupBy("place").agg(
+                *(F.avg(c).alias(c) for c in _COLUMNS)).toArrow()
+            at = found["place"].to_numpy()
+            for i in range(SIZE):
+                weights[at, i], past[at, i] = found[f"w{i}"].to_numpy(), found[f"p{i}"].to_numpy()
+            shared.unpersist()
+        return _model(weights, _thresholds(examples.where("checked"), weights))
+    finally:
+        examples.unpersist()
+
+
+_COLUMNS = [f"{kind}{i}" for kind in "wp" for i in range(SIZE)]
+_CHANGED = ", ".join(["place int", *(f"{c} float" for c in _COLUMNS)])
+
+
+def _round(shared, passes: int, seed: list[int]):
+    """What a task learns from its share: the rows of weights that changed."""
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += _rows_of(batch)
+            labels += batch.column("toxic").to_pylist()
+        if not texts:
+            return
+        weights, past = (a.copy() for a in shared.value)
+        learn(_model(weights, np.zeros(0)), _model(past, np.zeros(0)), texts, labels, passes,
+              np.random.default_rng([*seed, TaskContext.get().partitionId()]))
+        at = np.flatnonzero((past != shared.value[1]).any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(at.astype(np.int32)), *(pa.array(a[at, i]) for a in (weights, past) for i in range(SIZE))], ["place", *_COLUMNS])
+
+    return changed
+
+
+def _rows_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(r.as_buffer(), np.int32).reshape(-1, 1 + len(PREFIXES)) for r in batch.column("rows")]
+
+
+def _for_training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, languages = zip(*features_of(batch.column("text"))) if batch.num_rows else ((), ())
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id").cast(pa.string()), batch.column("toxic").cast(pa.int32()),
-            pa.array(languages, pa.int32()), pa.array([r.ravel() for r in rows], pa.list_(pa.int32()))],
-            ["doc_id", "toxic", "language", "rows"])
+            batch.column("checked"), batch.column("toxic"), pa.array(languages, pa.int32()),
+            pa.array([r.tobytes() for r in rows], pa.binary())], ["checked", "toxic", "language", "rows"])
 
 
 def scored(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
