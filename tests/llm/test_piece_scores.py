@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tractml.llm.pieces import SPACE, PieceModel
+from tractml.llm.pieces import SPACE, PieceModel, encoded
 from tractml.llm.queries import piece_model
 
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
@@ -67,3 +67,23 @@ def test_merged_vocabulary_needs_no_more_pieces_than_its_merges(spark, sf0001):
     ids, library = PieceModel(model).encode(texts), SentencePieceProcessor(model_proto=model).encode(texts)
     assert all(len(a) <= len(b) for a, b in zip(ids, library))
     assert ids[-5].tolist() == library[-5]
+
+
+def test_next_best_segmentations_of_texts_equal_a_search_over_the_whole(spark, unigram, tmp_path):
+    (tmp_path / "unigram.model").write_bytes(unigram)
+    model, rng = PieceModel(unigram), random.Random(9)
+    texts = ["".join(rng.choices("abcd \n漢", [9, 9, 9, 9, 6, 1, 1], k=rng.choice([1, 5, 30, 90]))) for _ in range(100)]
+    texts += ["a" * 100 + " b", "", "ab ab ab ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in encoded(docs, str(tmp_path / "unigram.model"), 4).collect():
+        found = [(0.0, row.ids)]
+        for loss, changes in row.next_best:
+            ids = list(row.ids)
+            for first, n, other in sorted(changes, reverse=True):
+                ids[first:first + n] = other
+            found.append((loss, ids))
+        # Segments are searched apart, but no piece of this vocabulary crosses their ends.
+        wanted = model.n_best(SPACE + texts[row.doc_id].replace(" ", SPACE), 4) if texts[row.doc_id] else [(0.0, [])]
+        assert np.allclose([loss for loss, _ in found], [wanted[0][0] - score for score, _ in wanted])
+        assert len({tuple(ids) for _, ids in found}) == len(found)
+        assert all(model.decode(np.array(ids)) == texts[row.doc_id] for _, ids in found)

@@ -3,14 +3,15 @@
 A text is a lattice of vocabulary pieces. A forward pass gives the best score of every
 prefix; these scores are exact estimates of what is left for a search from the end
 backwards (A*), which therefore finds the best segmentations in order and never follows
-a path it does not need.
+a path it does not need. The next best segmentations of a text serve to vary its pieces
+in training.
 """
 
 from __future__ import annotations
 
 import re
 from functools import cached_property
-from heapq import heappop, heappush
+from heapq import heappop, heappush, nsmallest
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +28,10 @@ SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 KEPT_SEGMENTS = 200_000
 #: Longer segments are searched one at a time.
 LONG_SEGMENT = 64
+#: Segmentations that are found of each text.
+N_BEST = 2
+#: Paths that a search keeps waiting; when there are more, those it can't need are dropped.
+MOST_WAITING = 10_000
 UNREACHED = float("-inf")
 #: What the place of a piece among all merges counts against one piece more. A power of
 #: two: sums of such scores are exact for segments of up to 2**17 pieces.
@@ -56,7 +61,11 @@ class PieceModel:
 
     def __init__(self, model: bytes):
         self.model = model
+        # By segment: ids of the best segmentation, by how much the next one scores less, and
+        # the best ones where more than the first was needed.
         self._best: dict[str, bytes] = {}
+        self._losses: dict[str, float] = {}
+        self._ranks: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
 
     @cached_property
     def _tables(self):
@@ -115,6 +124,8 @@ class PieceModel:
                         if edge is not ahead:
                             pushed += 1
                             heappush(waiting, (-(edge[0] + score), pushed, edge[1], score + edge[2], (edge[3], path)))
+                    if len(waiting) > MOST_WAITING:  # each leads to one segmentation
+                        waiting = nsmallest(n, waiting)
                 at, score, path = ahead[1], score + ahead[2], (ahead[3], path)
             ids: list[int] = []
             while path:
@@ -135,11 +146,16 @@ class PieceModel:
         return hashes[order], score[order], piece[order].astype(np.int32), known
 
     def best_of(self, segments: list[str]) -> dict[str, bytes]:
-        """``n_best(segment, 1)`` of many short strings at once, ids as int32 bytes.
+        """``n_best(segment, 1)`` of many short strings at once, ids as int32 bytes."""
+        return self._best_and_losses(segments)[0]
+
+    def _best_and_losses(self, segments: list[str]) -> tuple[dict[str, bytes], dict[str, float]]:
+        """For many short strings, the best ids and how much less the next best ones score.
 
         The forward pass runs over all strings together, one end position and piece length
         at a time. With exact estimates the search from the end meets the best path first,
-        so it only has to follow the edge that each forward score came from.
+        so it only has to follow the edge that each forward score came from. The next best
+        path leaves it by the best of the other edges into its places.
         """
         hashes, scores, pieces, known = self._by_hash
         longest = self._tables[4]
@@ -150,10 +166,11 @@ class PieceModel:
         total = int(sizes.sum())
         # Row i of these is about the prefix that ends with character i of the joined text.
         forward, back, into = np.full(total, UNREACHED), np.ones(total, np.int64), np.full(total, -1, np.int32)
+        other = np.full(total, UNREACHED)
         for end in range(1, int(sizes[0]) + 1):
             first = begin[:np.searchsorted(-sizes, -end, side="right")]
             last = first + end
-            best = forward[last - 1]
+            best, second = forward[last - 1], other[last - 1]
             for length in range(1, min(end, longest) + 1):
                 h = hash_of(last - length, last)
                 at = np.flatnonzero(known[h >> np.uint64(44)])
@@ -161,11 +178,13 @@ class PieceModel:
                 found = hashes[k] == h[at]
                 at, k = at[found], k[found]
                 score = scores[k] + (forward[last[at] - length - 1] if end > length else 0)
-                better = score > best[at]
+                before = best[at]
+                second[at] = np.maximum(second[at], np.minimum(score, before))
+                better = score > before
                 at, k = at[better], k[better]
                 best[at] = score[better]
                 back[last[at] - 1], into[last[at] - 1] = length, pieces[k]
-            forward[last - 1] = best
+            forward[last - 1], other[last - 1] = best, second
         used, at = np.zeros(total, dtype=bool), begin + sizes
         while len(at):
             used[at - 1] = True
@@ -175,27 +194,73 @@ class PieceModel:
         ids = into[used]
         ends = np.searchsorted(np.flatnonzero(used), np.cumsum(sizes))
         out = {s: ids[a:b].tobytes() for s, a, b in zip(segments, [0, *ends[:-1]], ends)}
+        first, reached = np.cumsum(sizes) - sizes, np.isfinite(forward)
+        less = np.subtract(forward, other, out=np.full(total, np.inf), where=used & reached)
+        losses = dict(zip(segments, np.minimum.reduceat(less, first).tolist()))
         # Strings with characters outside the vocabulary are spelled one at a time.
-        spelled = np.flatnonzero(np.add.reduceat(~np.isfinite(forward), np.cumsum(sizes) - sizes))
-        for i in spelled:
-            out[segments[i]] = np.array(self.n_best(segments[i])[0][1], dtype=np.int32).tobytes()
-        return out
+        for i in np.flatnonzero(np.add.reduceat(~reached, first)):
+            found = self._ranked(segments[i], 2)
+            out[segments[i]], losses[segments[i]] = found[0][1], found[1][0] if len(found) > 1 else np.inf
+        return out, losses
+
+    def _ranked(self, segment: str, n: int) -> list[tuple[float, bytes]]:
+        """``n_best`` as (how much less than the best it scores, ids as int32 bytes)."""
+        found = self.n_best(segment, n)
+        return [(found[0][0] - score, np.array(ids, dtype=np.int32).tobytes()) for score, ids in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the best segmentation of each text; an empty text has none."""
+        return [ids for ids, _ in self.encode_n_best(texts, 1)]
+
+    def encode_n_best(self, texts: list[str], n: int) -> list[tuple[np.ndarray, list[tuple[float, list[tuple]]]]]:
+        """Ids of the best segmentation of each text, and what the ``n - 1`` next best change.
+
+        Each of these is (how much less it scores, changes); a change (first, n, ids) puts
+        other ids in the place of ``n`` ids from the one numbered ``first`` on.
+        """
         split = self._tables[-1].findall
         segments = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         every = set().union(*segments)
         new = every.difference(self._best)
         if len(self._best) + len(new) > KEPT_SEGMENTS:
-            self._best, new = {}, every
+            self._best, self._losses, self._ranks, new = {}, {}, {}, every
         if short := [s for s in new if len(s) <= LONG_SEGMENT]:
-            self._best.update(self.best_of(short))
-        best = self._best
-        if len(short) < len(new):
-            best = best | {s: np.array(self.n_best(s)[0][1], dtype=np.int32).tobytes()
-                           for s in new if len(s) > LONG_SEGMENT}
-        return [np.frombuffer(b"".join([best[s] for s in x]), dtype=np.int32) for x in segments]
+            for kept, found in zip((self._best, self._losses), self._best_and_losses(short)):
+                kept.update(found)
+        best, losses = self._best, self._losses
+        ranked = {s: self._ranked(s, n) for s in new if len(s) > LONG_SEGMENT}
+        if ranked:
+            best = best | {s: x[0][1] for s, x in ranked.items()}
+            losses = losses | {s: x[1][0] if len(x) > 1 else np.inf for s, x in ranked.items()}
+        out = []
+        for x in segments:
+            ids = [best[s] for s in x]
+            out.append((np.frombuffer(b"".join(ids), dtype=np.int32),
+                        self._next_best(x, ids, [losses[s] for s in x], ranked, n) if n > 1 and x else []))
+        return out
+
+    def _next_best(self, segments: list[str], best: list[bytes], losses: list[float],
+                   ranked: dict[str, list[tuple[float, bytes]]], n: int) -> list[tuple[float, list[tuple]]]:
+        """The next best segmentations of a text from those of its segments.
+
+        They only differ from the best in the ``n - 1`` segments that lose least: whoever
+        changes another one scores no more than each of these changed alone.
+        """
+        found: list[tuple[float, list[tuple]]] = [(0.0, [])]
+        for i in np.argsort(losses, kind="stable")[:n - 1].tolist():
+            if losses[i] == np.inf:
+                break
+            segment = segments[i]
+            options = ranked.get(segment) or self._ranks.get((segment, n))
+            if not options:
+                options = self._ranks[segment, n] = self._ranked(segment, n)
+            # Of equally good ones, another may come first than the one taken as the best.
+            others = [x for x in options if x[1] != best[i]][:n - 1]
+            first = sum(map(len, best[:i])) // 4
+            found = nsmallest(n, found + [
+                (loss + more, [*changes, (first, len(best[i]) // 4, np.frombuffer(ids, np.int32))])
+                for loss, changes in found for more, ids in others], key=itemgetter(0))
+        return found[1:]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
@@ -203,12 +268,19 @@ class PieceModel:
         return b"".join([texts[i] for i in ids.tolist()]).decode(errors="replace")[1:]
 
 
-def encoded(docs: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of each whole text: (doc_id, n_pieces, ids, exact).
+NEXT_BEST = pa.list_(pa.struct({"loss": pa.float64(), "changes": pa.list_(pa.struct(
+    {"first": pa.int32(), "n": pa.int32(), "ids": pa.list_(pa.int32())}))}))
+
+
+def encoded(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> DataFrame:
+    """Piece ids of each whole text: (doc_id, n_pieces, ids, exact, next_best).
 
     ``docs`` has doc_id and text; other columns are ignored. ``exact`` tells whether
     decoding the ids gives the text back. It is false only for texts that hold the space
     mark of the model themselves, which decodes to a space. Null and empty texts have no ids.
+    ``next_best`` has the other ``n_best - 1`` best segmentations, best first: by how much they
+    score less, and their changes to ``ids``, each with the first id replaced (from 0), how
+    many are, and the ids in their place. There are fewer if the text has no more.
     ``model_file`` is read here and sent to the executors; its size is that of a vocabulary.
     """
     with open(model_file, "rb") as file:
@@ -221,14 +293,17 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = model.encode(texts)
+                ids, others = zip(*model.encode_n_best(texts, n_best))
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(np.diff(ends)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
-                    pa.array([model.decode(i) == t for i, t in zip(ids, texts)])],
-                    ["doc_id", "n_pieces", "ids", "exact"])
+                    pa.array([model.decode(i) == t for i, t in zip(ids, texts)]),
+                    pa.array([[{"loss": loss, "changes": [dict(zip(("first", "n", "ids"), c)) for c in changes]}
+                               for loss, changes in x] for x in others], NEXT_BEST)],
+                    ["doc_id", "n_pieces", "ids", "exact", "next_best"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {id_type}, n_pieces long, ids array<int>, exact boolean")
+        encode, f"doc_id {id_type}, n_pieces long, ids array<int>, exact boolean, "
+        "next_best array<struct<loss: double, changes: array<struct<first: int, n: int, ids: array<int>>>>>")
