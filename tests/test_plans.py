@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from tractml.operators.curate import curate_readings
-from tractml.plans import housing
+from tractml.plans import housing, loads
 from tractml.sources import survey
 from tractml.sources.tables import read_table
 
@@ -59,3 +59,10 @@ def test_survey_headers_are_broadcast(spark, sf001):
     lines = read_table(spark, sf001, "survey_lines")
     tree = _tree(survey.parsed_lines(lines))
     assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
+
+
+def test_models_of_each_load_are_fitted_on_written_tables(spark, sf001, monkeypatch):
+    plans, unit = [], loads._service_unit
+    monkeypatch.setattr(loads, "_service_unit", lambda ws, role, train: plans.append(_tree(train)) or unit(ws, role, train))
+    loads.retrain_and_promote_model(spark, sf001)
+    assert [_shuffles(p) for p in plans] == [0, 0]

@@ -44,12 +44,18 @@ def _written(ws: Workspace, df: DataFrame, *name: str) -> DataFrame:
     return ws.spark.read.schema(df.schema).parquet(ws.path(*name))
 
 
+def curated_earlier(job: HousingJob) -> DataFrame:
+    """The curated table of all loads before the newest, written once."""
+    readings = job.readings().select(*TRACT_READINGS.fieldNames())
+    return _written(job.ws, curate_readings(readings.where(loaded_before(NEWEST_LOAD))), "load", "before")
+
+
 def merge_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the newest load into the curated table of all earlier ones; the tract-years
     whose reading changed. The old table, the merged one and the changes are written."""
     job = HousingJob(spark, tables_dir)
+    before = curated_earlier(job)
     readings = job.readings().select(*TRACT_READINGS.fieldNames())
-    before = _written(job.ws, curate_readings(readings.where(loaded_before(NEWEST_LOAD))), "load", "before")
     after = _written(job.ws, merge_readings(before, readings.where(~loaded_before(NEWEST_LOAD))), "load", "after")
     return _written(job.ws, changed_rows(before, after), "load", "changes")
 
@@ -75,7 +81,7 @@ def retrain_and_promote_model(spark: SparkSession, tables_dir: str) -> DataFrame
         return keyed_split(complete_rows(curated, [*RAW_FEATURES, LABEL]), KEY)
 
     everything = split_rows(job.curated())
-    earlier = split_rows(curate_readings(job.readings().where(loaded_before(NEWEST_LOAD))))
+    earlier = split_rows(curated_earlier(job))
     held = everything.where("split = 'val'").where(~loaded_before(NEWEST_LOAD))
     found = []
     for role, rows in (("current", earlier), ("candidate", everything)):
