@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tractml.llm import chat
+from tractml.llm import chat, toxicity
 from tractml.llm.decontaminate import contamination
 from tractml.llm.fingerprints import distance, fingerprints, within_radius
 from tractml.llm.jaccard import similar_documents
@@ -154,3 +154,14 @@ def test_toxicity_follows_all_labels(spark):
 def test_other_columns_stay(docs):
     out = without_personal_data(docs, b"key made up for this test", "score")
     assert out.columns == ["doc_id", "text", "name", "score"] and out.count() == docs.count()
+
+
+def test_small_training_sets_are_not_cut_into_many_shares(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for labels too many to broadcast
+    try:
+        found = toxicity._examples(rows, rows.select("doc_id", "toxic"), 40, 2)
+        assert found.rdd.getNumPartitions() == 2 and found.count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractml.llm.staging import shuffle_files_removed
 from tractml.llm.words import ALPHANUMERIC, Words, mix, text_bytes, words_of
 
 BUCKETS = 1 << 18
@@ -234,6 +235,19 @@ def _likely_in(docs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
     return docs.join(F.broadcast(known), (F.bitmap_bucket_number(place(docs)) == F.col("bucket")) & is_set, "left_semi")
 
 
+def _examples(docs: DataFrame, rows: DataFrame, n: int, shares: int) -> DataFrame:
+    """What is learned from: the features of the texts of ``n`` labelled ``rows``, in one
+    partition for each share."""
+    # Both sides are dealt out alike, so the join moves no text again. As a column is added
+    # after that, Spark keeps the number of shares even if it has more shuffle partitions.
+    return (_likely_in(docs.select("doc_id", "text"), rows, n).repartition(shares, "doc_id")
+            .withColumn("checked", F.pmod(F.xxhash64("doc_id"), F.lit(CHECKED)) == 0)
+            .join(rows.repartition(shares, "doc_id"), "doc_id")
+            .select("doc_id", "text", "toxic", "checked")
+            .sortWithinPartitions("doc_id", "toxic", "text")
+            .mapInArrow(_for_training, "checked boolean, toxic int, language int, rows binary"))
+
+
 def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, seed: int = 7) -> Model:
     """A classifier learned from all ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
@@ -248,12 +262,7 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, se
         rows = rows.where(usable)
     n = rows.count()
     shares = max(1, round(n / SHARE))
-    # Both sides are dealt out alike, so the join moves no text again.
-    examples = (_likely_in(docs.select("doc_id", "text"), rows, n).repartition(shares, "doc_id")
-                .join(rows.repartition(shares, "doc_id"), "doc_id")
-                .select("doc_id", "text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(CHECKED)) == 0).alias("checked"))
-                .sortWithinPartitions("doc_id", "toxic", "text")
-                .mapInArrow(_for_training, "checked boolean, toxic int, language int, rows binary").persist())
+    examples = _examples(docs, rows, n, shares).persist()
     weights = _untrained(seed)
     try:
         counts = examples.groupBy("toxic").agg(F.count("*").alias("n"), F.count_if(~F.col("checked")).alias("fitted")).collect()
@@ -265,8 +274,9 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column | None = None, se
         past = np.full(weights.shape, 1e-2, np.float32)
         for number in range(ROUNDS):
             shared = context.broadcast((weights, past))
-            found = examples.where("not checked").mapInArrow(_round(shared, passes, [seed, number]), _CHANGED).groupBy("place").agg(
-                *(F.avg(c).alias(c) for c in _COLUMNS)).toArrow()
+            with shuffle_files_removed(docs.sparkSession):
+                found = examples.where("not checked").mapInArrow(_round(shared, passes, [seed, number]), _CHANGED).groupBy(
+                    "place").agg(*(F.avg(c).alias(c) for c in _COLUMNS)).toArrow()
             at = found["place"].to_numpy()
             for i in range(SIZE):
                 weights[at, i], past[at, i] = found[f"w{i}"].to_numpy(), found[f"p{i}"].to_numpy()
