@@ -109,3 +109,14 @@ def test_late_requests_count_in_the_drift_of_their_day(spark, sf0001, tmp_path):
         for day, r in got.items():
             assert r.n == want[day].n
             assert (r.mean, r.std) == (pytest.approx(want[day].mean), pytest.approx(want[day].std))
+
+
+def test_seen_requests_are_not_broadcast(spark, tmp_path, capsys):
+    # Made up for the test: request 1 was written before, request 2 comes twice.
+    spark.createDataFrame([(1,)], "request_id long").write.parquet(f"{tmp_path}/epoch=0")
+    now = dt.datetime(2024, 1, 1)
+    batch = spark.createDataFrame([(1, now), (2, now), (2, now)], "request_id long, received_at timestamp")
+    found = jobs._unseen_requests(batch, 1, str(tmp_path))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r.request_id for r in found.collect()] == [2]
